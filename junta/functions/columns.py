@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from junta import contract as C
 
-# A delimited field: a quoted field runs to the next quote that is not doubled
-# (or to the end of the record when the quote never closes) and anything up to
-# the next separator after it is ignored; an unquoted field runs to the next ';'.
-# Group 1 holds quoted content, group 2 unquoted content; exactly one is used.
-FIELD_PATTERN = r'(?:^|;)(?:"((?:[^"]|"")*+)(?:"[^;]*+|\z)|([^;]*+))'
+# A delimited field, matched with the ';' in front of it (the record is given a
+# leading ';' so that no match is ever empty): a quoted field runs to the next
+# quote that is not doubled (or to the end of the record when the quote never
+# closes) and anything up to the next separator after it is ignored; an
+# unquoted field runs to the next ';'. Group 1 holds quoted content, group 2
+# unquoted content; exactly one is used.
+FIELD_PATTERN = r';(?:"((?:[^"]|"")*+)(?:"[^;]*+|\z)|([^;]*+))'
 
 # Capital after the thousands dots are dropped and the decimal comma is turned
 # into a dot: an optional minus, digits, and an optional fraction.
@@ -39,7 +41,7 @@ def split_fields(text: Column | str) -> Column:
 
     Quoted and unquoted empty fields both give ''; '""' inside quotes is one quote.
     """
-    t = _col(text)
+    t = F.concat(F.lit(";"), _col(text))
     quoted = F.regexp_extract_all(t, F.lit(FIELD_PATTERN), 1)
     plain = F.regexp_extract_all(t, F.lit(FIELD_PATTERN), 2)
     return F.zip_with(quoted, plain, lambda q, p: F.concat(F.regexp_replace(q, '""', '"'), p))

@@ -67,20 +67,24 @@ BEST_COLUMNS = ("owner", "run_id", "score", "seconds", "storage_total_mb", "peak
 
 
 def best_per_owner(scored_runs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Each owner's best classified attempt, first in BEST_ORDER.
+    """Each owner's best classified attempt, first in BEST_ORDER (NULLs last).
 
     A map-side min of a struct led by the order columns: an owner with many
-    attempts is reduced per task before the shuffle.
+    attempts is reduced per task before the shuffle. Each order column is
+    preceded by its NULL flag so that a missing value never wins.
     """
     ok = scored_runs.filter(F.col("status") == C.STATUS_OK)
     payload = [c for c in BEST_COLUMNS + extra if c not in BEST_ORDER and c != "owner"]
-    first = F.min(F.struct(*[F.col(c) for c in BEST_ORDER + tuple(payload)])).alias("_b")
+    lead = []
+    for c in BEST_ORDER:
+        lead += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c)]
+    first = F.min(F.struct(*lead, *[F.col(c) for c in payload])).alias("_b")
     best = ok.groupBy("owner").agg(first)
     return best.select("owner", *[F.col(f"_b.{c}").alias(c) for c in BEST_ORDER + tuple(payload)])
 
 
 def leaderboard_order() -> list[Column]:
-    return [F.col(c).asc() for c in BEST_ORDER]
+    return [F.col(c).asc_nulls_last() for c in BEST_ORDER]
 
 
 def leaderboard(scored_runs: DataFrame, k: int | None = None, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -7,7 +7,9 @@ Python evaluation on the hot path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from junta import contract as C
@@ -142,3 +144,13 @@ def has_latin1_high(name: Column | str) -> Column:
 def fixed_digits(c: Column | str, n: int) -> Column:
     """True when the text is exactly n ASCII digits."""
     return _col(c).rlike(r"\A[0-9]{%d}\z" % n)
+
+
+def side_by_side(*one_row: DataFrame) -> DataFrame:
+    """Put several one-row results with distinct column names into one row.
+
+    The rows are stacked with the missing columns NULL and folded by one global
+    aggregate that takes each column's single non-NULL value, so no join is needed.
+    """
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), one_row)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])

@@ -25,20 +25,30 @@ def decode_lines(lines: DataFrame, raw: str = "raw", keep: tuple[str, ...] = ())
 
 
 def parse_records(lines: DataFrame, raw: str = "raw", keep_fields: bool = False) -> DataFrame:
-    """Split each non-blank raw record into its seven positional fields.
+    """Split each non-blank raw record (ISO-8859-1 bytes) into its seven positional fields.
 
-    Keeps every input column except `raw` and adds `record` (decoded text),
-    `n_fields`, `c0`..`c6` (NULL beyond n_fields; fields after the seventh are
-    ignored) and `reject_reason`: 'malformed' below seven fields, 'invalid_key'
-    when the key is not 1 to 8 ASCII digits, else NULL. Blank records (empty
-    raw) give no row. With `keep_fields`, the array of all fields stays as `_fields`.
+    Keeps every input column except `raw`; see parse_text for the columns added.
     """
     others = [c for c in lines.columns if c != raw]
     decoded = lines.filter(F.length(raw) > 0).select(*others, fx.latin1_decode(raw).alias("record"))
-    split = decoded.select(*others, "record", fx.split_fields("record").alias("_fields"))
+    return parse_text(decoded, "record", keep_fields)
+
+
+def parse_text(records: DataFrame, text: str = "record", keep_fields: bool = False) -> DataFrame:
+    """Split each non-blank decoded record into its seven positional fields.
+
+    Keeps every input column and adds `n_fields`, `c0`..`c6` (NULL beyond
+    n_fields; fields after the seventh are ignored) and `reject_reason`:
+    'malformed' below seven fields, 'invalid_key' when the key is not 1 to 8
+    ASCII digits, else NULL. Blank records ('') give no row. With
+    `keep_fields`, the array of all fields stays as `_fields`.
+    """
+    cols = records.columns
+    nonblank = records.filter(F.length(text) > 0)
+    split = nonblank.select(*cols, fx.split_fields(text).alias("_fields"))
     fields = [F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(C.RAW_FIELDS)]
     extra = ["_fields"] if keep_fields else []
-    parsed = split.select(*others, "record", F.size("_fields").alias("n_fields"), *fields, *extra)
+    parsed = split.select(*cols, F.size("_fields").alias("n_fields"), *fields, *extra)
     return parsed.withColumn("reject_reason", reject_reason(F.col("n_fields"), F.col("c0")))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junta import contract as C
+from junta.functions import columns as fx
 from junta.operators import profile, quality
 from junta.sources import tables
 
@@ -85,7 +86,7 @@ def load_evaluation(spark: SparkSession, data_dir: str, lo: int = C.VOLUME_LO, h
     score = quality.verdict(suite).select(F.col("score").alias("dq_score"))
     details = quality.failure_details(suite).select(F.col("details").alias("dq_details"))
     vol = quality.volume_sanity(df, lo, hi).select(F.col("total").alias("total_rows"), F.col("status").alias("volume_status"))
-    one = vol.crossJoin(score).crossJoin(details)
+    one = fx.side_by_side(vol, score, details)
     status = (
         F.when(F.col("volume_status") != C.VOLUME_OK, F.col("volume_status"))
         .when(F.col("dq_score") > 0, F.lit(C.STATUS_DATA_QUALITY))

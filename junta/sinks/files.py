@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,3 +108,13 @@ def read_delimited(spark, path: str, schema: T.StructType = C.COMPANY_SCHEMA) ->
         for f in schema.fields
     ]
     return raw.select(*cols)
+
+
+def delimited_target(path: str, schema: T.StructType = C.COMPANY_SCHEMA) -> Callable[[DataFrame], DataFrame]:
+    """A target that replaces a folder of delimited text files and returns them read back."""
+
+    def write(df: DataFrame) -> DataFrame:
+        write_delimited(df, path)
+        return read_delimited(df.sparkSession, path, schema)
+
+    return write

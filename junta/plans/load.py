@@ -106,15 +106,18 @@ def run_load(
     load_time: str | None = None,
     allow_empty: bool = False,
     target: Callable[[DataFrame], DataFrame] | None = None,
+    persist: bool = True,
 ) -> LoadOutputs:
     """Run the load over tagged records (see records.parse_text) and write all its outputs.
 
     `target` writes the curated table and returns it read back; by default the
-    Parquet folder `paths.target` is replaced whole.
+    Parquet folder `paths.target` is replaced whole. `persist=False` skips
+    caching the tagged records when they are already a cheap table scan.
     """
     spark = tagged.sparkSession
     at = load_time or records.now_text()
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checkpoint_dir(spark)
         kept = keep_first_companies(tagged, at).checkpoint(eager=True)
@@ -128,5 +131,6 @@ def run_load(
             raise files.EmptyLoadError("refusing to replace the target with an empty load")
         written = write(curated)
     finally:
-        tagged.unpersist()
+        if persist:
+            tagged.unpersist()
     return LoadOutputs(written, rejects, audit_table, tagged, kept, paths)

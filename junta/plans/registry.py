@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from junta.functions import columns as fx
 from junta.operators import audit, diff, duplicates, profile, quality, ranking, records
+from junta.plans import resume
 from junta.plans.load import LoadOutputs, LoadPaths, extract_lines, run_load
+from junta.session import work_dir
 from junta.sinks import files
 from junta.sources import tables
 
@@ -124,3 +126,19 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = _accepted_keyed(spark, data_dir)
     return acc.agg(duplicates.approx_distinct(F.col("cnpj_basico")).cast("bigint").alias("estimate"))
 
+
+
+def archive_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The '.zip' file names of the folder listing, in load order (one entry per file)."""
+    return [r["archive"] for r in archive_discovery(spark, data_dir).orderBy("ordinal").collect()]
+
+
+def registry_load_resume(
+    spark: SparkSession, data_dir: str, stop_after: int | None = None, load_time: str | None = None
+) -> DataFrame:
+    """A load stopped after `stop_after` committed archives (default: half) with the next one
+    half written, then restarted; returns the final committed table."""
+    names = archive_names(spark, data_dir)
+    stop = len(names) // 2 if stop_after is None else stop_after
+    target = f"{work_dir(spark, 'registry_load_resume')}/target"
+    return resume.interrupted_then_resumed(tagged_records(spark, data_dir), target, names, stop, load_time)

@@ -6,7 +6,7 @@ is the keep-first selection of records_sql (`ranked`, rn = 1).
 """
 
 from junta.plans.quality_sql import suite_sql
-from junta.plans.records_sql import COMPANY_COLUMNS_SQL, PARSED_RECORDS_CTE, derived_companies_sql
+from junta.plans.records_sql import COMPANY_COLUMNS_SQL, LOAD_AUDIT_SQL, PARSED_RECORDS_CTE, derived_companies_sql
 
 ARCHIVE_LISTING_SQL = """
 SELECT archive, archive_bytes, (row_number() OVER (ORDER BY archive))::INTEGER AS ordinal
@@ -72,3 +72,8 @@ c AS (
 SELECT cnpj_basico, change, CASE WHEN change = 'changed' THEN cols ELSE []::VARCHAR[] END AS changed_columns
 FROM c WHERE change IS NOT NULL
 """
+
+# The member rows of the load audit.
+MEMBER_AUDIT_SQL = f"""
+SELECT archive, member, loaded, removed, rejected FROM ({LOAD_AUDIT_SQL}) WHERE level = 'member'
+"""

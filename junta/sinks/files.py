@@ -86,7 +86,8 @@ def read_delimited(spark, path: str, schema: T.StructType = C.COMPANY_SCHEMA) ->
 
     An empty unquoted field reads as NULL and an empty quoted field as '': the
     reader's null marker is set to text that never occurs, so only the parser's
-    own null (an unquoted empty field) becomes NULL.
+    own null (an unquoted empty field) becomes NULL. The line separator is fixed
+    to LF, so a CR LF inside a quoted field is never taken for a record end.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (
@@ -95,6 +96,7 @@ def read_delimited(spark, path: str, schema: T.StructType = C.COMPANY_SCHEMA) ->
         .option("quote", DELIMITED_QUOTE)
         .option("escape", DELIMITED_QUOTE)
         .option("multiLine", "true")
+        .option("lineSep", "\n")
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")

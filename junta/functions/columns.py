@@ -38,14 +38,34 @@ def latin1_decode(raw: Column | str) -> Column:
     return F.decode(_col(raw), "ISO-8859-1")
 
 
+# Every field quoted, with no quote inside any field: the fields are exactly the
+# pieces between '";"' once the outer quotes are dropped.
+ALL_QUOTED_PATTERN = r'\A"[^"]*+"(?:;"[^"]*+")*+\z'
+
+
 def split_fields(text: Column | str) -> Column:
     """All fields of a ';'-separated, '"'-quoted record as array<string>.
 
     Quoted and unquoted empty fields both give ''; '""' inside quotes is one quote.
+    Two common shapes take a plain split: records with no quote at all, and
+    records whose every field is quoted with no quote inside. Anything else
+    goes through the general field pattern.
     """
-    t = F.concat(F.lit(";"), _col(text))
-    quoted = F.regexp_extract_all(t, F.lit(FIELD_PATTERN), 1)
-    plain = F.regexp_extract_all(t, F.lit(FIELD_PATTERN), 2)
+    t = _col(text)
+    no_quotes = ~F.contains(t, F.lit('"'))
+    all_quoted = t.rlike(ALL_QUOTED_PATTERN)
+    inner = F.substring(t, F.lit(2), F.length(t) - 2)
+    return (
+        F.when(no_quotes, F.split(t, ";", -1))
+        .when(all_quoted, F.split(inner, '";"', -1))
+        .otherwise(_split_general(t))
+    )
+
+
+def _split_general(t: Column) -> Column:
+    marked = F.concat(F.lit(";"), t)
+    quoted = F.regexp_extract_all(marked, F.lit(FIELD_PATTERN), 1)
+    plain = F.regexp_extract_all(marked, F.lit(FIELD_PATTERN), 2)
     return F.zip_with(quoted, plain, lambda q, p: F.concat(F.regexp_replace(q, '""', '"'), p))
 
 

@@ -14,6 +14,19 @@ from junta import contract as C
 from junta.functions import columns as fx
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Parsing is the CPU-heavy step and runs where the scan runs; a small extract
+    in one file would otherwise parse in one task. A large extract already
+    arrives in many splits and is returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def now_text() -> str:
     """The clock read once, as zone-less 'YYYY-MM-DD HH:MM:SS' text for load_timestamp."""
     return datetime.now().strftime("%Y-%m-%d %H:%M:%S")

@@ -28,7 +28,7 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank extract records parsed into fields, each with its reject reason."""
-    return records.parse_records(extract_records(spark, data_dir))
+    return records.parse_records(records.spread(extract_records(spark, data_dir)))
 
 
 def full_load(

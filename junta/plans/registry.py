@@ -142,3 +142,9 @@ def registry_load_resume(
     stop = len(names) // 2 if stop_after is None else stop_after
     target = f"{work_dir(spark, 'registry_load_resume')}/target"
     return resume.interrupted_then_resumed(tagged_records(spark, data_dir), target, names, stop, load_time)
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per archive, member and reason: where the quarantine comes from."""
+    rej = tagged_records(spark, data_dir).filter(F.col("reject_reason").isNotNull())
+    return rej.groupBy("archive", "member", "reject_reason").agg(F.count(F.lit(1)).cast("bigint").alias("n"))

@@ -77,3 +77,9 @@ FROM c WHERE change IS NOT NULL
 MEMBER_AUDIT_SQL = f"""
 SELECT archive, member, loaded, removed, rejected FROM ({LOAD_AUDIT_SQL}) WHERE level = 'member'
 """
+
+REJECT_SUMMARY_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT archive, member, reject_reason, count(*)::BIGINT AS n
+FROM parsed WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""

@@ -67,6 +67,7 @@ CASES = [
     (G.row_reconciliation, RS.RECONCILIATION_SQL),
     (G.load_audit_rollup, RS.LOAD_AUDIT_SQL),
     (G.load_diff, GS.LOAD_DIFF_SQL),
+    (G.reject_summary, GS.REJECT_SUMMARY_SQL),
     (G.duplicate_key_top, RS.TOP_DUPLICATE_KEYS_SQL),
     (G.duplicate_key_conflicts, RS.CONFLICTING_KEYS_SQL),
     (G.table_full_refresh, GS.COMPANY_TABLE_COPY_SQL),

@@ -169,6 +169,22 @@ def require_contract(df: DataFrame, columns=C.COMPANY_COLUMNS) -> DataFrame:
     return report
 
 
+def contract_metrics(columns=C.COMPANY_COLUMNS) -> list[Column]:
+    """Aggregates for DataFrame.observe: the row count and one violation count per contract rule."""
+    rules = schema_rules(columns)
+    return [F.count(F.lit(1)).alias("rows")] + [
+        F.count_if(p).alias(f"{col}.{rule}") for col, rule, _, p in rules
+    ]
+
+
+def raise_on_violations(metrics: Mapping[str, int]) -> None:
+    """Raise ContractViolation when any observed rule count (see contract_metrics) is above 0."""
+    broken = {k: v for k, v in metrics.items() if k != "rows" and v}
+    if broken:
+        detail = ", ".join(f"{k}={v}" for k, v in sorted(broken.items()))
+        raise ContractViolation(f"column contract broken: {detail}")
+
+
 def failed_gate_map(results: DataFrame) -> Mapping[str, int]:
     """Small helper for callers that want the failed gates as a dict (13 rows at most)."""
     return {r["gate"]: r["violations"] for r in results.filter(F.col("violations") > 0).collect()}

@@ -7,11 +7,13 @@ Stages, each a DataFrame step that Spark plans and distributes:
    three outputs read them; a lost block is recomputed from the source.
 2. Keep first: accepted records become the thirteen company columns and the
    first record of each padded key, in extract order, wins. This is one map-side
-   partial minimum and one shuffle on the key; the result is checkpointed to
-   the cluster's shared checkpoint folder so later steps never recompute the
-   shuffle, even if executors are lost.
-3. Contract: the kept rows are checked against the column contract; a
-   violation raises before any output is touched.
+   partial minimum and one shuffle on the key; the kept rows (with lineage) are
+   written once as a Parquet table in the run's shared folder, so later steps
+   never recompute the shuffle, even if executors are lost, and each reads only
+   the columns it needs.
+3. Contract: the kept rows are checked against the column contract while they
+   are written (observed metrics of the same job, no extra pass); a violation
+   raises before the rejects, the audit or the target are touched.
 4. Write: the reject table, the per-member audit and the target, each replaced
    whole. An empty load refuses to replace the target unless allowed.
 """
@@ -22,12 +24,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from junta import contract as C
 from junta.operators import audit, dedup, quality, records
-from junta.session import checkpoint_dir, work_dir
+from junta.session import work_dir
 from junta.sinks import files
 
 LINEAGE = ("archive", "member", "member_index", "record_no")
@@ -36,15 +38,16 @@ REJECT_COLUMNS = ("archive", "member", "member_index", "record_no", "raw_record"
 
 @dataclass(frozen=True)
 class LoadPaths:
-    """Where one load writes: the target table and, beside it, rejects and audit."""
+    """Where one load writes: the target table and, beside it, rejects, audit and the kept rows with lineage."""
 
     target: str
     rejects: str
     audit: str
+    kept: str
 
     @staticmethod
     def under(base: str) -> LoadPaths:
-        return LoadPaths(f"{base}/curated", f"{base}/rejects", f"{base}/audit")
+        return LoadPaths(f"{base}/curated", f"{base}/rejects", f"{base}/audit", f"{base}/kept")
 
     @staticmethod
     def fresh(spark: SparkSession, job: str) -> LoadPaths:
@@ -114,21 +117,22 @@ def run_load(
     Parquet folder `paths.target` is replaced whole. `persist=False` skips
     caching the tagged records when they are already a cheap table scan.
     """
-    spark = tagged.sparkSession
     at = load_time or records.now_text()
     if persist:
         tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checkpoint_dir(spark)
-        kept = keep_first_companies(tagged, at).checkpoint(eager=True)
+        observed = Observation("contract")
+        first = keep_first_companies(tagged, at).observe(observed, *quality.contract_metrics())
+        kept = files.write_parquet(first, paths.kept)
+        metrics = observed.get
+        quality.raise_on_violations(metrics)
         curated = kept.select(*C.COMPANY_COLUMN_NAMES)
-        quality.require_contract(curated)
         rejects = files.write_parquet(reject_rows(tagged), paths.rejects)
         members = audit.member_counters(tagged, kept)
         audit_table = files.write_parquet(audit.audit_rollup(members), paths.audit)
-        write = target or parquet_target(paths.target, allow_empty)
-        if target is not None and not allow_empty and curated.isEmpty():
+        if metrics["rows"] == 0 and not allow_empty:
             raise files.EmptyLoadError("refusing to replace the target with an empty load")
+        write = target or parquet_target(paths.target, allow_empty=True)
         written = write(curated)
     finally:
         if persist:

@@ -92,10 +92,8 @@ def reject_rows(tagged: DataFrame) -> DataFrame:
     """Rejected records with their source position, text, raw key and reason."""
     rej = tagged.filter(F.col("reject_reason").isNotNull())
     raw_key = F.when(F.col("reject_reason") == C.REJECT_INVALID_KEY, F.col("c0"))
-    return rej.select(
-        "archive", "member", "member_index", "record_no",
-        F.col("record").alias("raw_record"), raw_key.alias("raw_key"), "reject_reason",
-    )
+    out = rej.withColumn("raw_record", F.col("record")).withColumn("raw_key", raw_key)
+    return out.select(*REJECT_COLUMNS)
 
 
 def parquet_target(path: str, allow_empty: bool = False) -> Callable[[DataFrame], DataFrame]:

@@ -86,3 +86,20 @@ def test_stream_leaderboard_counts_repeats_once(spark, scratch, odd_dir):
     got = runs_stream.stream_leaderboard(spark, landing, os.path.join(scratch, "progress"))
     want = runs.leaderboard(runs.scored(attempts))
     assert sorted(rows_of_spark(got)[1]) == sorted(rows_of_spark(want)[1])
+
+
+def test_stream_replaces_a_key_when_its_earlier_record_arrives_later(spark, scratch):
+    lines = lines_frame(spark)
+    landing = os.path.join(scratch, "landing")
+    progress = os.path.join(scratch, "progress")
+    lines.filter("archive != '10.zip'").write.parquet(landing)
+    first = {r["cnpj_basico"]: r["razao_social"] for r in registry_stream.stream_registry_load(spark, landing, progress, AT).collect()}
+    assert first["00000001"] == "FIRST IN 2"
+    lines.filter("archive = '10.zip'").write.mode("append").parquet(landing)
+    after = registry_stream.stream_registry_load(spark, landing, progress)
+    got = {r["cnpj_basico"]: r["razao_social"] for r in after.collect()}
+    assert got["00000001"] == "FIRST IN 10"
+    batch = run_load(records.parse_records(lines), LoadPaths.under(os.path.join(scratch, "batch")), AT).curated
+    assert sorted(rows_of_spark(after)[1]) == sorted(rows_of_spark(batch)[1])
+    audit = {(r["archive"], r["member"]): r for r in registry_stream.stream_load_audit(spark, landing).collect()}
+    assert audit[("2.zip", "b.csv")]["removed"] == 1 and audit[("10.zip", "a.EMPRECSV")]["loaded"] == 2

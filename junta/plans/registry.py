@@ -137,7 +137,7 @@ def registry_load_resume(
     spark: SparkSession, data_dir: str, stop_after: int | None = None, load_time: str | None = None
 ) -> DataFrame:
     """A load stopped after `stop_after` committed archives (default: half) with the next one
-    half written, then restarted; returns the final committed table."""
+    written but not committed, then restarted; returns the final committed table."""
     names = archive_names(spark, data_dir)
     stop = len(names) // 2 if stop_after is None else stop_after
     target = f"{work_dir(spark, 'registry_load_resume')}/target"

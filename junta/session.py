@@ -59,3 +59,10 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job, under the shared work folder."""
     base = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_dir(spark)
     return os.path.join(base, "junta-runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system it names (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

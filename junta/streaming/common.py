@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from junta.session import checkpoint_dir
+from junta.session import checkpoint_dir, path_exists
 
 BATCH_DIR = "batch_id"
 
@@ -86,12 +86,6 @@ def overwrite_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All micro-batch folders written by batch_writer, as one table (empty before the first batch)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from junta import contract as C
 from junta.operators import dedup, records
 from junta.plans.load import LINEAGE, reject_rows
+from junta.session import path_exists
 from junta.streaming import common
 
 FIRST_COLUMNS = LINEAGE + C.COMPANY_COLUMN_NAMES[1:]
@@ -46,7 +47,7 @@ def _paths(progress: str) -> dict[str, str]:
 def run_load_time(spark: SparkSession, progress: str, load_time: str | None) -> str:
     """The load time of this run: the one recorded in `progress`, else `load_time` or the clock, recorded."""
     path = _paths(progress)["load_time"]
-    if common._exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.text(path).first()["value"]
     at = load_time or records.now_text()
     spark.createDataFrame([(at,)], "value string").coalesce(1).write.mode("overwrite").text(path)

@@ -72,15 +72,27 @@ def reject_reason(n_fields: Column, c0: Column) -> Column:
     )
 
 
+# Intermediate values used by more than one company column, computed once.
+_NAME, _CAPITAL, _SIZE, _NATURE = "_name", "_capital", "_size", "_nature"
+
+
+def shared_values() -> list[Column]:
+    """The normalised name, parsed capital, filled size code and nature code, from c1, c4, c5 and c2."""
+    return [
+        fx.name_normalize("c1").alias(_NAME),
+        fx.locale_number_parse("c4").alias(_CAPITAL),
+        fx.code_default_fill("c5").alias(_SIZE),
+        fx.nz("c2").alias(_NATURE),
+    ]
+
+
 def company_columns(load_time: str) -> list[Column]:
-    """The thirteen company columns, in contract order, from parsed fields c0..c6."""
-    capital = fx.locale_number_parse("c4")
-    name = fx.name_normalize("c1")
-    size = fx.code_default_fill("c5")
+    """The thirteen company columns, in contract order, from c0, c3, c6 and the shared values."""
+    name, capital, size, nature = F.col(_NAME), F.col(_CAPITAL), F.col(_SIZE), F.col(_NATURE)
     return [
         fx.key_zero_pad("c0").alias("cnpj_basico"),
         name.alias("razao_social"),
-        fx.nz("c2").alias("natureza_juridica"),
+        nature.alias("natureza_juridica"),
         fx.nz("c3").alias("qualificacao_responsavel"),
         capital.alias("capital_social"),
         size.alias("porte_codigo"),
@@ -88,7 +100,7 @@ def company_columns(load_time: str) -> list[Column]:
         fx.blank_to_null("c6").alias("ente_federativo"),
         fx.numeric_banding(capital).alias("capital_social_faixa"),
         fx.digit_suffix_flag(name).alias("is_mei"),
-        fx.prefix_group_lookup(fx.nz("c2")).alias("natureza_juridica_grupo"),
+        fx.prefix_group_lookup(nature).alias("natureza_juridica_grupo"),
         fx.presence_flag("c6").alias("ente_federativo_presente"),
         fx.load_timestamp(load_time).alias("data_processamento"),
     ]
@@ -101,4 +113,5 @@ def derive_companies(parsed: DataFrame, load_time: str | None = None, keep: tupl
     """
     at = load_time or now_text()
     accepted = parsed.filter(F.col("reject_reason").isNull())
-    return accepted.select(*keep, *company_columns(at))
+    shared = accepted.select(*keep, "c0", "c3", "c6", *shared_values())
+    return shared.select(*keep, *company_columns(at))

@@ -3,8 +3,9 @@
 Stages, each a DataFrame step that Spark plans and distributes:
 
 1. Tag: every non-blank record is parsed once and carries its reject reason
-   (malformed, invalid key or none). The tagged records are persisted because
-   three outputs read them; a lost block is recomputed from the source.
+   (malformed, invalid key or none). The tagged records are persisted on local
+   disk (serialised, off the heap) because three outputs read them; a lost
+   block is recomputed from the source.
 2. Keep first: accepted records become the thirteen company columns and the
    first record of each padded key, in extract order, wins. This is one map-side
    partial minimum and one shuffle on the key; the kept rows (with lineage) are
@@ -117,7 +118,7 @@ def run_load(
     """
     at = load_time or records.now_text()
     if persist:
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = tagged.persist(StorageLevel.DISK_ONLY)
     try:
         observed = Observation("contract")
         first = keep_first_companies(tagged, at).observe(observed, *quality.contract_metrics())

@@ -86,3 +86,53 @@ def test_consistency_checks(spark):
     assert checks == {("B", "rows"), ("B", "size:03"), ("B", "band:SEM CAPITAL"), ("B", "gate:dq01_key_format")}
     verdicts = {r["scenario"]: r["passed"] for r in consistency.consistency_verdicts(df).collect()}
     assert verdicts == {"A": True, "B": False}
+
+
+def test_suffix_anchor_is_the_true_end(spark):
+    # Java's '$' would also match before a final line feed; the flag must not.
+    df = spark.createDataFrame([("X 01234567890\n",), ("X 01234567890",)], "n string")
+    from junta.functions import columns as fx
+
+    assert [r[0] for r in df.select(fx.digit_suffix_flag("n")).collect()] == [False, True]
+
+
+def test_null_rate_of_an_empty_table_is_zero(spark):
+    from junta.operators import profile
+
+    df = spark.createDataFrame([], C.COMPANY_SCHEMA)
+    rates = profile.null_rate(df).collect()
+    assert len(rates) == 13 and all(r["null_pct"] == 0.0 for r in rates)
+
+
+def test_volume_bounds_are_inclusive(spark):
+    df = spark.range(5).select(F.col("id").cast("string").alias("cnpj_basico"))
+    status = lambda lo, hi: quality.volume_sanity(df, lo, hi).first()["status"]
+    assert status(5, 5) == "APROVADO"
+    assert status(6, 9) == "ERRO_POUCOS_REGISTROS"
+    assert status(1, 4) == "ERRO_REGISTROS_DEMAIS"
+    assert quality.volume_sanity(df.limit(0), 1, 9).first()["status"] == "ERRO_TABELA_VAZIA"
+
+
+def test_run_status_takes_the_first_failed_check(spark):
+    schema = ("run_id long, exit_code int, timed_out boolean, table_exists boolean, total_rows long, "
+              "seconds double, dq_report string")
+    ok_rows, ok_report = 68_600_000, '{"dq01": 0, "dq02": 0}'
+    rows = [
+        (1, 137, True, False, None, None, None),
+        (2, 1, False, True, ok_rows, 10.0, ok_report),
+        (3, None, True, True, ok_rows, 4000.0, ok_report),
+        (4, 0, False, False, None, 10.0, None),
+        (5, 0, False, True, 0, 10.0, ok_report),
+        (6, 0, False, True, 10, 10.0, ok_report),
+        (7, 0, False, True, 99_000_000, 10.0, ok_report),
+        (8, 0, False, True, ok_rows, 10.0, '{"dq01": 0, "dq02": 3}'),
+        (9, 0, False, True, ok_rows, 10.0, '{"dq01": 0'),
+        (10, 0, False, True, ok_rows, 10.0, ok_report),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    got = {r["run_id"]: r["s"] for r in df.select("run_id", runs.run_status().alias("s")).collect()}
+    assert got == {
+        1: "ERRO_OOM", 2: "ERRO_EXECUCAO", 3: "ERRO_TIMEOUT", 4: "ERRO_TABELA_AUSENTE", 5: "ERRO_TABELA_VAZIA",
+        6: "ERRO_POUCOS_REGISTROS", 7: "ERRO_REGISTROS_DEMAIS", 8: "ERRO_DATA_QUALITY", 9: "ERRO_DATA_QUALITY",
+        10: "CLASSIFICADO",
+    }

@@ -66,3 +66,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def local_path(path: str) -> str:
+    """A path for Python's own file functions: 'file:/x' or 'file:///x' becomes '/x'.
+
+    Spark reports local folders as URIs; paths on other file systems are
+    returned unchanged (they are not readable with Python's file functions).
+    """
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path

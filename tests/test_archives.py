@@ -78,3 +78,10 @@ def test_spark_csv_scan_of_the_registry_dialect(spark, scratch):
     assert rows["2"]["short"] and rows["2"]["c2"] is None
     assert not rows["3"]["short"] and rows["3"]["c5"] == "01"
     assert rows["4"]["c1"] == "multi\nline ç"
+
+
+def test_folder_given_as_file_uri(spark, scratch):
+    folder = write_extract(os.path.join(scratch, "x"))
+    plain = archives.read_zip_records(spark, folder).count()
+    assert archives.read_zip_records(spark, "file:" + folder).count() == plain > 0
+    assert [a for a, _ in archives.archive_paths("file://" + folder)] == ["10.zip", "2.zip", "3.ZIP", "4_empty.zip"]

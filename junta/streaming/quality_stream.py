@@ -2,14 +2,12 @@
 
 Twelve gates are row predicates, so their counts add up across micro-batches:
 one streaming aggregate of `count_if`s in complete mode holds them. The
-key-uniqueness gate needs every key ever seen: a streaming `dropDuplicates` on
-the key keeps the seen keys in the state store and a count over it gives the
-number of distinct non-NULL keys, so
-
-    surplus = (non-NULL rows - distinct non-NULL keys) + max(NULL rows - 1, 0)
-
+key-uniqueness gate needs every key's running row count: a streaming count per
+key (NULL keys form one group) in update mode, reduced per task before its
+shuffle so a hot key's copies never meet in one task. After each micro-batch
+the touched keys' running counts are written under the batch id; a key's count
+is the largest it has reached, and the gate is the sum of count - 1 over keys,
 which counts a repeated key even when its copies arrive in different batches.
-Both results are a handful of numbers, rewritten whole after each micro-batch.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junta import contract as C
+from junta.functions import columns as fx
 from junta.operators import quality
 from junta.streaming import common
 
@@ -27,32 +26,31 @@ KEY = "cnpj_basico"
 
 
 def row_totals(stream: DataFrame, profile: str = "contract") -> DataFrame:
-    """Streaming aggregate: rows, NULL-key rows and the twelve row-gate counts."""
+    """Streaming aggregate: the twelve row-gate counts."""
     rules = quality.row_rules(profile)
-    return stream.agg(
-        F.count(F.lit(1)).cast("bigint").alias("_rows"),
-        F.count_if(F.col(KEY).isNull()).cast("bigint").alias("_null_keys"),
-        *[F.count_if(p).cast("bigint").alias(g) for g, p in rules.items()],
-    )
+    return stream.agg(*[F.count_if(p).cast("bigint").alias(g) for g, p in rules.items()])
+
+
+def key_counts(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: running row count per key (NULL keys together)."""
+    return stream.groupBy(KEY).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def distinct_key_total(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: distinct non-NULL keys, with the seen keys held as operator state."""
-    seen = stream.select(KEY).filter(F.col(KEY).isNotNull()).dropDuplicates([KEY])
-    return seen.agg(F.count(F.lit(1)).cast("bigint").alias("_distinct_keys"))
+KEY_COUNT_SCHEMA = f"{KEY} string, n bigint"
+
+
+def key_surplus(spark: SparkSession, out: str) -> DataFrame:
+    """One row: surplus rows over repeated keys, from the latest running count of every key."""
+    logged = common.read_batches(spark, os.path.join(out, "key_counts"), KEY_COUNT_SCHEMA).select(KEY, "n")
+    latest = logged.groupBy(KEY).agg(F.max("n").alias("n"))
+    return latest.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("dq09_key_unique"))
 
 
 def current_suite(spark: SparkSession, out: str, profile: str = "contract") -> DataFrame:
     """DF[gate, violations, passed] from the latest results of the two streaming aggregates."""
-    totals = spark.read.parquet(os.path.join(out, "row_totals"))
-    keys = spark.read.parquet(os.path.join(out, "distinct_keys"))
     names = list(quality.row_rules(profile))
-    both = totals.unionByName(keys, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ["_rows", "_null_keys", "_distinct_keys", *names]]
-    )
-    non_null = F.col("_rows") - F.col("_null_keys")
-    surplus = (non_null - F.col("_distinct_keys")) + F.greatest(F.col("_null_keys") - 1, F.lit(0))
-    wide = both.select(*names, surplus.cast("bigint").alias("dq09_key_unique"))
+    totals = spark.read.parquet(os.path.join(out, "row_totals")).select(*names)
+    wide = fx.side_by_side(totals, key_surplus(spark, out))
     rows = wide.unpivot([], list(C.GATE_NAMES), "gate", "violations")
     return rows.select("gate", "violations", (F.col("violations") == 0).alias("passed"))
 
@@ -71,12 +69,16 @@ def stream_gate_counts(
     progress = progress or common.progress_dir(spark, "streaming_gate_counts")
     out = os.path.join(progress, "results")
     schema = spark.read.parquet(landing).schema
-    for name, agg in (("row_totals", row_totals), ("distinct_keys", distinct_key_total)):
-        stream = common.read_landing(spark, landing, schema, files_per_batch)
-        frame = agg(stream) if name == "distinct_keys" else agg(stream, profile)
+    totals = row_totals(common.read_landing(spark, landing, schema, files_per_batch), profile)
+    counts = key_counts(common.read_landing(spark, landing, schema, files_per_batch))
+    sinks = (
+        ("row_totals", totals, "complete", common.overwrite_writer(os.path.join(out, "row_totals"))),
+        ("key_counts", counts, "update", common.batch_writer(os.path.join(out, "key_counts"))),
+    )
+    for name, frame, mode, writer in sinks:
         query = (
-            frame.writeStream.outputMode("complete")
-            .foreachBatch(common.overwrite_writer(os.path.join(out, name)))
+            frame.writeStream.outputMode(mode)
+            .foreachBatch(writer)
             .option("checkpointLocation", os.path.join(progress, "checkpoints", name))
             .trigger(availableNow=True)
             .start()

@@ -98,3 +98,27 @@ def source_profile(parsed_with_fields: DataFrame) -> DataFrame:
     names = list(sig)
     wide = parsed_with_fields.groupBy("archive").agg(*[F.count_if(sig[s]).cast("bigint").alias(s) for s in names])
     return wide.unpivot(["archive"], names, "signal", "n")
+
+
+def capital_by_size(df: DataFrame) -> DataFrame:
+    """DF[porte_codigo, companies, capital_total, capital_avg]: share capital per size code (NULL its own group)."""
+    return df.groupBy("porte_codigo").agg(
+        F.count(F.lit(1)).cast("bigint").alias("companies"),
+        F.sum("capital_social").alias("capital_total"),
+        F.avg("capital_social").alias("capital_avg"),
+    )
+
+
+def reject_rates(tagged: DataFrame) -> DataFrame:
+    """DF[archive, records, rejected, malformed_pct, invalid_key_pct] over tagged records, per archive."""
+    per = tagged.groupBy("archive").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count_if(F.col("reject_reason").isNotNull()).cast("bigint").alias("rejected"),
+        F.count_if(F.col("reject_reason") == C.REJECT_MALFORMED).alias("_malformed"),
+        F.count_if(F.col("reject_reason") == C.REJECT_INVALID_KEY).alias("_invalid"),
+    )
+    return per.select(
+        "archive", "records", "rejected",
+        pct(F.col("_malformed"), F.col("records")).alias("malformed_pct"),
+        pct(F.col("_invalid"), F.col("records")).alias("invalid_key_pct"),
+    )

@@ -121,3 +121,8 @@ def row_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 0) ->
 
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.segment_shares(_companies(spark, data_dir))
+
+
+def capital_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies, total and average share capital per size code of the company table."""
+    return profile.capital_by_size(_companies(spark, data_dir))

@@ -176,3 +176,9 @@ SELECT 'capital_ate_1k' AS segment, small::BIGINT AS n, coalesce(round(100.0 * s
 UNION ALL SELECT 'mei', mei::BIGINT, coalesce(round(100.0 * mei / nullif(total, 0), 2), 0.0)::DOUBLE FROM t
 UNION ALL SELECT 'b2b', b2b::BIGINT, coalesce(round(100.0 * b2b / nullif(total, 0), 2), 0.0)::DOUBLE FROM t
 """
+
+CAPITAL_BY_SIZE_SQL = """
+SELECT porte_codigo, count(*)::BIGINT AS companies, sum(capital_social) AS capital_total,
+       avg(capital_social) AS capital_avg
+FROM loaded_companies GROUP BY porte_codigo
+"""

@@ -148,3 +148,8 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records per archive, member and reason: where the quarantine comes from."""
     rej = tagged_records(spark, data_dir).filter(F.col("reject_reason").isNotNull())
     return rej.groupBy("archive", "member", "reject_reason").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+
+
+def reject_rate_by_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive: records, rejects, and the share rejected as malformed and as invalid-key."""
+    return profile.reject_rates(tagged_records(spark, data_dir))

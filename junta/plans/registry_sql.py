@@ -83,3 +83,12 @@ WITH {PARSED_RECORDS_CTE}
 SELECT archive, member, reject_reason, count(*)::BIGINT AS n
 FROM parsed WHERE reject_reason IS NOT NULL GROUP BY ALL
 """
+
+REJECT_RATES_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT archive, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL)::BIGINT AS rejected,
+       round(100.0 * count(*) FILTER (WHERE reject_reason = 'malformed') / count(*), 2)::DOUBLE AS malformed_pct,
+       round(100.0 * count(*) FILTER (WHERE reject_reason = 'invalid_key') / count(*), 2)::DOUBLE AS invalid_key_pct
+FROM parsed GROUP BY archive
+"""

@@ -68,6 +68,8 @@ CASES = [
     (G.load_audit_rollup, RS.LOAD_AUDIT_SQL),
     (G.load_diff, GS.LOAD_DIFF_SQL),
     (G.reject_summary, GS.REJECT_SUMMARY_SQL),
+    (G.reject_rate_by_archive, GS.REJECT_RATES_SQL),
+    (Q.capital_by_size, QS.CAPITAL_BY_SIZE_SQL),
     (G.duplicate_key_top, RS.TOP_DUPLICATE_KEYS_SQL),
     (G.duplicate_key_conflicts, RS.CONFLICTING_KEYS_SQL),
     (G.table_full_refresh, GS.COMPANY_TABLE_COPY_SQL),

@@ -20,9 +20,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from junta.session import checkpoint_dir, path_exists
+from junta.session import checkpoint_dir, list_names, path_exists
 
 BATCH_DIR = "batch_id"
 
@@ -84,8 +85,59 @@ def overwrite_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+# A change log is compacted into a snapshot after this many micro-batches.
+COMPACT_EVERY = 50
+SNAPSHOTS = "_snapshots"
+
+
+def log_writer(
+    path: str,
+    fold: Callable[[DataFrame], DataFrame],
+    schema,
+    every: int = COMPACT_EVERY,
+) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function for a change log that is folded into a snapshot every `every` batches.
+
+    Each micro-batch goes to `path`/batch_id=<id> (a replay replaces itself).
+    After batches every-1, 2*every-1, ... the log read so far is folded with
+    `fold` (an associative reduction such as a per-key minimum) and written to
+    `path`/_snapshots/upto=<id>; reads then take that snapshot and only the
+    batches after it. Nothing is deleted.
+    """
+    batches = batch_writer(path)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        batches(df, batch_id)
+        if every and (batch_id + 1) % every == 0:
+            spark = df.sparkSession
+            folded = fold(read_log(spark, path, schema))
+            folded.write.mode("overwrite").parquet(os.path.join(path, SNAPSHOTS, f"upto={batch_id}"))
+
+    return write
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The batch id covered by the newest snapshot of a change log, if any."""
+    ids = [int(n.split("=", 1)[1]) for n in list_names(spark, os.path.join(path, SNAPSHOTS)) if n.startswith("upto=")]
+    ids = [i for i in ids if path_exists(spark, os.path.join(path, SNAPSHOTS, f"upto={i}", "_SUCCESS"))]
+    return max(ids) if ids else None
+
+
+def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A change log as one table: its newest complete snapshot plus the batches written after it."""
+    cols = [f.name for f in spark.createDataFrame([], schema).schema.fields]
+    upto = latest_snapshot(spark, path)
+    batches = read_batches(spark, path, schema)
+    if upto is None:
+        return batches.select(*cols)
+    after = batches.filter(F.col(BATCH_DIR) > upto).select(*cols)
+    snapshot = spark.read.schema(schema).parquet(os.path.join(path, SNAPSHOTS, f"upto={upto}")).select(*cols)
+    return snapshot.unionByName(after)
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All micro-batch folders written by batch_writer, as one table (empty before the first batch)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    if not any(n.startswith(f"{BATCH_DIR}=") for n in list_names(spark, path)):
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn(BATCH_DIR, F.lit(None).cast("long"))
+    return spark.read.option("basePath", path).parquet(os.path.join(path, f"{BATCH_DIR}=*"))

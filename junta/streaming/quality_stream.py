@@ -39,10 +39,14 @@ def key_counts(stream: DataFrame) -> DataFrame:
 KEY_COUNT_SCHEMA = f"{KEY} string, n bigint"
 
 
+def latest_counts(logged: DataFrame) -> DataFrame:
+    """Per key, the largest running count logged (the log's compaction and its read)."""
+    return logged.groupBy(KEY).agg(F.max("n").alias("n"))
+
+
 def key_surplus(spark: SparkSession, out: str) -> DataFrame:
     """One row: surplus rows over repeated keys, from the latest running count of every key."""
-    logged = common.read_batches(spark, os.path.join(out, "key_counts"), KEY_COUNT_SCHEMA).select(KEY, "n")
-    latest = logged.groupBy(KEY).agg(F.max("n").alias("n"))
+    latest = latest_counts(common.read_log(spark, os.path.join(out, "key_counts"), KEY_COUNT_SCHEMA))
     return latest.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("dq09_key_unique"))
 
 
@@ -61,6 +65,7 @@ def stream_gate_counts(
     progress: str | None = None,
     files_per_batch: int | None = 1,
     profile: str = "contract",
+    compact_every: int = common.COMPACT_EVERY,
 ) -> DataFrame:
     """Process every company row that has landed in `landing` and return the current suite.
 
@@ -73,7 +78,8 @@ def stream_gate_counts(
     counts = key_counts(common.read_landing(spark, landing, schema, files_per_batch))
     sinks = (
         ("row_totals", totals, "complete", common.overwrite_writer(os.path.join(out, "row_totals"))),
-        ("key_counts", counts, "update", common.batch_writer(os.path.join(out, "key_counts"))),
+        ("key_counts", counts, "update",
+         common.log_writer(os.path.join(out, "key_counts"), latest_counts, KEY_COUNT_SCHEMA, compact_every)),
     )
     for name, frame, mode, writer in sinks:
         query = (

@@ -74,11 +74,14 @@ def _flatten_first(df: DataFrame) -> DataFrame:
     return df.select("cnpj_basico", *[F.col(f"_first.{c}").alias(c) for c in FIRST_COLUMNS])
 
 
+def fold_firsts(logged: DataFrame) -> DataFrame:
+    """Per key, the first of the logged first records (the log's compaction and its read)."""
+    return dedup.keep_first(logged.select("cnpj_basico", *FIRST_COLUMNS), columns=tuple(FIRST_COLUMNS))
+
+
 def current_firsts(spark: SparkSession, progress: str, schema: T.StructType) -> DataFrame:
     """Per key, the first record over every batch output so far (with lineage)."""
-    cols = ["cnpj_basico", *FIRST_COLUMNS]
-    logged = common.read_batches(spark, _paths(progress)["firsts"], schema).select(*cols)
-    return dedup.keep_first(logged, columns=tuple(FIRST_COLUMNS))
+    return fold_firsts(common.read_log(spark, _paths(progress)["firsts"], schema))
 
 
 def current_companies(spark: SparkSession, progress: str, schema: T.StructType) -> DataFrame:
@@ -103,6 +106,7 @@ def stream_registry(
     load_time: str | None = None,
     files_per_batch: int | None = 1,
     parts: tuple[str, ...] = ("rejects", "firsts", "members"),
+    compact_every: int = common.COMPACT_EVERY,
 ) -> T.StructType:
     """Process every raw record that has landed in `landing`; returns the first-record schema."""
     p = _paths(progress)
@@ -124,7 +128,8 @@ def stream_registry(
         start(reject_rows(tagged()), "rejects", path=p["rejects"])
     firsts = _flatten_first(first_records(tagged(), at))
     if "firsts" in parts:
-        start(firsts, "firsts", mode="update", writer=common.batch_writer(p["firsts"]))
+        writer = common.log_writer(p["firsts"], fold_firsts, firsts.schema, compact_every)
+        start(firsts, "firsts", mode="update", writer=writer)
     if "members" in parts:
         start(member_counts(tagged()), "members", mode="complete", writer=common.overwrite_writer(p["members"]))
     return firsts.schema

@@ -13,7 +13,7 @@ from junta import contract as C
 from junta.operators import quality, records, runs
 from junta.plans.load import LoadPaths, run_load
 from junta.sinks import files
-from junta.streaming import quality_stream, registry_stream, runs_stream
+from junta.streaming import common, quality_stream, registry_stream, runs_stream
 
 AT = "2024-05-06 07:08:09"
 
@@ -103,3 +103,18 @@ def test_stream_replaces_a_key_when_its_earlier_record_arrives_later(spark, scra
     assert sorted(rows_of_spark(after)[1]) == sorted(rows_of_spark(batch)[1])
     audit = {(r["archive"], r["member"]): r for r in registry_stream.stream_load_audit(spark, landing).collect()}
     assert audit[("2.zip", "b.csv")]["removed"] == 1 and audit[("10.zip", "a.EMPRECSV")]["loaded"] == 2
+
+
+def test_compacted_logs_give_the_same_results(spark, scratch, odd_dir):
+    lines = lines_frame(spark)
+    landing = land(spark, lines, os.path.join(scratch, "landing"), 5)
+    compacted = registry_stream.stream_registry(spark, landing, os.path.join(scratch, "p1"), AT, 1, ("firsts",), 2)
+    plain = registry_stream.stream_registry(spark, landing, os.path.join(scratch, "p2"), AT, 1, ("firsts",), 0)
+    assert common.latest_snapshot(spark, os.path.join(scratch, "p1", "firsts")) is not None
+    a = registry_stream.current_companies(spark, os.path.join(scratch, "p1"), compacted)
+    b = registry_stream.current_companies(spark, os.path.join(scratch, "p2"), plain)
+    assert sorted(rows_of_spark(a)[1]) == sorted(rows_of_spark(b)[1])
+    table = spark.read.parquet(os.path.join(odd_dir, "loaded_companies.parquet"))
+    gates_landing = land(spark, table, os.path.join(scratch, "gates"), 5)
+    got = quality_stream.stream_gate_counts(spark, gates_landing, os.path.join(scratch, "g"), compact_every=2)
+    assert sorted(rows_of_spark(got)[1]) == sorted(rows_of_spark(quality.dq_suite(table))[1])

@@ -183,8 +183,3 @@ def raise_on_violations(metrics: Mapping[str, int]) -> None:
     if broken:
         detail = ", ".join(f"{k}={v}" for k, v in sorted(broken.items()))
         raise ContractViolation(f"column contract broken: {detail}")
-
-
-def failed_gate_map(results: DataFrame) -> Mapping[str, int]:
-    """Small helper for callers that want the failed gates as a dict (13 rows at most)."""
-    return {r["gate"]: r["violations"] for r in results.filter(F.col("violations") > 0).collect()}

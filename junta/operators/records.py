@@ -32,11 +32,6 @@ def now_text() -> str:
     return datetime.now().strftime("%Y-%m-%d %H:%M:%S")
 
 
-def decode_lines(lines: DataFrame, raw: str = "raw", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per input row with `text`, the bytes decoded as ISO-8859-1."""
-    return lines.select(*keep, fx.latin1_decode(raw).alias("text"))
-
-
 def parse_records(lines: DataFrame, raw: str = "raw", keep_fields: bool = False) -> DataFrame:
     """Split each non-blank raw record (ISO-8859-1 bytes) into its seven positional fields.
 

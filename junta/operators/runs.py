@@ -21,7 +21,8 @@ def attempts(runs: DataFrame) -> DataFrame:
     return runs.dropDuplicates(["run_id"])
 
 
-def storage_total(runs: DataFrame | None = None) -> Column:
+def storage_total() -> Column:
+    """Database storage (NULL counts as 0) plus object-store storage."""
     return F.coalesce(F.col("storage_db_mb"), F.lit(0.0)) + F.col("storage_object_mb")
 
 

@@ -33,7 +33,7 @@ from junta.operators import audit, dedup, quality, records
 from junta.session import work_dir
 from junta.sinks import files
 
-LINEAGE = ("archive", "member", "member_index", "record_no")
+LINEAGE = C.LINEAGE_COLUMNS
 REJECT_COLUMNS = ("archive", "member", "member_index", "record_no", "raw_record", "raw_key", "reject_reason")
 
 

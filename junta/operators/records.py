@@ -5,7 +5,7 @@ All of it is one narrow projection over the raw records: no shuffle, no Python.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def now_text() -> str:
-    """The clock read once, as zone-less 'YYYY-MM-DD HH:MM:SS' text for load_timestamp."""
-    return datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+    """The clock read once, in UTC, as zone-less 'YYYY-MM-DD HH:MM:SS' text for load_timestamp.
+
+    UTC keeps the load time the same whatever the machine's or the session's zone.
+    """
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
 
 
 def parse_records(lines: DataFrame, raw: str = "raw", keep_fields: bool = False) -> DataFrame:

@@ -108,3 +108,17 @@ def test_field_counts(spark, fields, reason):
     raw = ";".join(["1"] * fields).encode()
     lines = spark.createDataFrame([(raw,)], "raw binary")
     assert records.parse_records(lines).first()["reject_reason"] == reason
+
+
+def test_spread_only_touches_under_partitioned_input(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert records.spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(0, 100, 1, cores * 2)
+    assert records.spread(many) is many
+
+
+def test_clock_reading_is_zone_less_text():
+    import re
+
+    assert re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", records.now_text())

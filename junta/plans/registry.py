@@ -46,7 +46,8 @@ def full_load(
 def archive_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's '.zip' files (any case) with sizes, numbered in binary name order."""
     listing = tables.registry_members(spark, data_dir)
-    zips = listing.filter(F.lower(F.col("archive")).endswith(".zip")).select("archive", "archive_bytes").distinct()
+    is_zip = F.lower(F.col("archive")).endswith(".zip")
+    zips = listing.filter(is_zip).groupBy("archive").agg(F.max("archive_bytes").alias("archive_bytes"))
     numbered = ranking.positions(zips, [F.col("archive")], name="ordinal")
     return numbered.select("archive", "archive_bytes", "ordinal")
 

@@ -59,18 +59,22 @@ def dq_suite_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_verdict_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quality score (the sum of violations) and a pass or fail verdict for the company table."""
     return quality.verdict(dq_suite(spark, data_dir))
 
 
 def dq_failure_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed gates of the company table as compact JSON {gate: violations}, sorted by gate."""
     return quality.failure_details(dq_suite(spark, data_dir))
 
 
 def volume_sanity(spark: SparkSession, data_dir: str, lo: int = C.VOLUME_LO, hi: int = C.VOLUME_HI) -> DataFrame:
+    """The company table's row count and whether it lies within the configured bounds."""
     return quality.volume_sanity(_companies(spark, data_dir), lo, hi)
 
 
 def distinct_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct non-NULL keys and NULL-key rows of the company table."""
     return quality.distinct_key_count(_companies(spark, data_dir))
 
 
@@ -99,27 +103,33 @@ def load_evaluation(spark: SparkSession, data_dir: str, lo: int = C.VOLUME_LO, h
 
 
 def size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per size code as stored, NULL its own group."""
     return profile.value_counts(_companies(spark, data_dir), "porte_codigo")
 
 
 def band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per capital band label as stored, NULL and wrong labels their own groups."""
     return profile.value_counts(_companies(spark, data_dir), "capital_social_faixa")
 
 
 def null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percentage of NULL values in each of the thirteen columns."""
     return profile.null_rate(_companies(spark, data_dir), C.COMPANY_COLUMN_NAMES)
 
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True counts of the sole-trader and government-body flags."""
     return profile.flag_counts(_companies(spark, data_dir))
 
 
 def row_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 0) -> DataFrame:
+    """A repeatable sample of n rows ordered by an MD5 of the seed and key."""
     s = profile.row_sample(_companies(spark, data_dir), n, seed)
     return s.select("cnpj_basico", "razao_social", "capital_social", "porte_codigo", "capital_social_faixa", "is_mei")
 
 
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of the overlapping segments: small capital, sole traders, business-to-business prospects."""
     return profile.segment_shares(_companies(spark, data_dir))
 
 

@@ -73,22 +73,27 @@ def invalid_key_reject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_zero_pad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted record's key left-padded with zeros to eight digits."""
     return _accepted(spark, data_dir).select("line_id", fx.key_zero_pad("c0").alias("cnpj_basico"))
 
 
 def name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seven-field record's legal name: missing becomes '', outer white space goes, upper case, accents kept."""
     return _with_fields(spark, data_dir).select("line_id", fx.name_normalize("c1").alias("razao_social"))
 
 
 def locale_number_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seven-field record's share capital parsed from comma-decimal text; blank or unreadable gives 0."""
     return _with_fields(spark, data_dir).select("line_id", fx.locale_number_parse("c4").alias("capital_social"))
 
 
 def code_default_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seven-field record's size code, '00' when blank, any other code as written."""
     return _with_fields(spark, data_dir).select("line_id", fx.code_default_fill("c5").alias("porte_codigo"))
 
 
 def code_label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seven-field record's size code with its size label (unknown codes get the not-informed label)."""
     code = fx.code_default_fill("c5")
     return _with_fields(spark, data_dir).select(
         "line_id", code.alias("porte_codigo"), fx.code_label_lookup(code).alias("porte_descricao")
@@ -96,10 +101,12 @@ def code_label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seven-field record's government body, NULL when blank, otherwise untouched."""
     return _with_fields(spark, data_dir).select("line_id", fx.blank_to_null("c6").alias("ente_federativo"))
 
 
 def numeric_banding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seven-field record's share capital with its band: a zero band, then inclusive upper edges."""
     capital = fx.locale_number_parse("c4")
     return _with_fields(spark, data_dir).select(
         "line_id", capital.alias("capital_social"), fx.numeric_banding(capital).alias("capital_social_faixa")
@@ -107,11 +114,13 @@ def numeric_banding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digit_suffix_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seven-field record's sole-trader flag: the normalised name ends in at least eleven digits."""
     flag = fx.digit_suffix_flag(fx.name_normalize("c1"))
     return _with_fields(spark, data_dir).select("line_id", flag.alias("is_mei"))
 
 
 def prefix_group_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seven-field record's nature code with its group label from the first character."""
     code = fx.nz("c2")
     return _with_fields(spark, data_dir).select(
         "line_id", code.alias("natureza_juridica"), fx.prefix_group_lookup(code).alias("natureza_juridica_grupo")
@@ -119,6 +128,7 @@ def prefix_group_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def presence_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seven-field record's flag for a filled-in government body (a single space counts)."""
     return _with_fields(spark, data_dir).select("line_id", fx.presence_flag("c6").alias("ente_federativo_presente"))
 
 

@@ -33,6 +33,7 @@ def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_run_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's best classified attempt (score, then time, storage, memory, creation, id)."""
     best = runs.best_per_owner(scored_attempts(spark, data_dir))
     return best.select("owner", "run_id", "score", "seconds", "storage_total_mb", "peak_ram_mb", "created_at")
 
@@ -43,6 +44,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str, k: int | None = None) ->
 
 
 def latest_run_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's most recent attempt with its status and score."""
     return runs.latest_per_owner(scored_attempts(spark, data_dir))
 
 
@@ -55,10 +57,12 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_report_gate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each attempt's quality-gate report unfolded into one row per gate."""
     return runs.gate_rows(tables.eval_runs(spark, data_dir))
 
 
 def gate_failure_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gate: attempts reporting it, attempts failing it, and its total violations."""
     return runs.gate_failure_frequency(runs.gate_rows(tables.eval_runs(spark, data_dir)))
 
 
@@ -106,12 +110,15 @@ def ranking_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The disagreements between repeats of each load-test scenario, one row per failed check."""
     return consistency.run_consistency(tables.test_runs(spark, data_dir))
 
 
 def runtime_outliers(spark: SparkSession, data_dir: str, tol: float = consistency.TIME_TOLERANCE) -> DataFrame:
+    """Test runs more than the tolerance (30%) away from their scenario's mean time."""
     return consistency.runtime_outliers(tables.test_runs(spark, data_dir), tol)
 
 
 def consistency_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repeated scenario: whether rows, histograms, gates and timing agree, and the verdict."""
     return consistency.consistency_verdicts(tables.test_runs(spark, data_dir))

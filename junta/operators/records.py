@@ -19,7 +19,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     Parsing is the CPU-heavy step and runs where the scan runs; a small extract
     in one file would otherwise parse in one task. A large extract already
-    arrives in many splits and is returned unchanged (no shuffle).
+    arrives in many splits and is returned unchanged (no shuffle). Call it on a
+    plain scan: counting the splits of a plan with exchanges would run them.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

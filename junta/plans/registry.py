@@ -21,14 +21,21 @@ from junta.sinks import files
 from junta.sources import tables
 
 
-def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records of every non-directory member of every zip archive in the folder."""
-    return extract_lines(tables.registry_lines(spark, data_dir), tables.registry_members(spark, data_dir))
+def extract_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """Raw records of every non-directory member of every zip archive in the folder.
+
+    With `spread`, a table that arrives in fewer splits than the cluster has
+    cores is spread over all of them first (see records.spread).
+    """
+    lines = tables.registry_lines(spark, data_dir)
+    if spread:
+        lines = records.spread(lines)
+    return extract_lines(lines, tables.registry_members(spark, data_dir))
 
 
 def tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank extract records parsed into fields, each with its reject reason."""
-    return records.parse_records(records.spread(extract_records(spark, data_dir)))
+    return records.parse_records(extract_records(spark, data_dir, spread=True))
 
 
 def full_load(

@@ -1,19 +1,23 @@
 """The registry load and its per-member counters kept current over a stream of raw records.
 
 Records may arrive in any order, a later copy of a key before the earlier one.
-The load keeps, per padded key, the minimum of a struct led by the extract
-order (archive, member_index, record_no) as streaming state: a streaming
-aggregate in update mode. After each micro-batch, the keys whose state was
-touched are written with their current first record under that batch's id, so
-the table of first records is the per-key minimum over all batch outputs; a
-key whose earlier record arrives late simply gets a smaller minimum, which
-replaces its row. Rejected records go to a Parquet file sink as they arrive.
-
-Per-member counters add up across batches (accepted and rejected records per
-member, a complete-mode aggregate); loaded per member is counted from the
-current first records, and removed = accepted - loaded.
-
-Progress (offsets, state, outputs and the run's load time) lives in one folder;
+One streaming query parses the records as they land and, for every
+micro-batch, writes three things under that batch's id (a replayed batch
+replaces its own output, so nothing is lost or doubled on restart):
+
+* the batch's rejected records (the quarantine);
+* the batch's first record per padded key, whole, with its lineage: a map-side
+  partial minimum of a struct led by the extract order, so a hot key leaves
+  each task as one row;
+* the batch's accepted and rejected counts per member.
+
+The curated table is the per-key minimum over all batch outputs: a key whose
+earlier record arrives late simply gets a smaller minimum, which replaces its
+row. The first-record log is folded into a snapshot every fifty batches, so
+reading it stays bounded. Loaded per member is counted from the current first
+records and removed = accepted - loaded.
+
+Progress (source offsets, outputs and the run's load time) lives in one folder;
 running again with it resumes the load and reuses its load time.
 """
 
@@ -21,6 +25,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,44 +59,55 @@ def run_load_time(spark: SparkSession, progress: str, load_time: str | None) ->
     return at
 
 
-def first_records(tagged: DataFrame, load_time: str) -> DataFrame:
-    """Streaming aggregate: per padded key, the first accepted record so far, whole, with lineage."""
+FIRST_SCHEMA = T.StructType(
+    [T.StructField("cnpj_basico", T.StringType())]
+    + [
+        T.StructField("archive", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("member_index", T.IntegerType()),
+        T.StructField("record_no", T.LongType()),
+    ]
+    + list(C.COMPANY_SCHEMA.fields[1:])
+)
+MEMBER_COUNT_SCHEMA = "archive string, member string, accepted bigint, rejected bigint"
+
+
+def first_rows(tagged: DataFrame, load_time: str) -> DataFrame:
+    """Accepted records as company rows with lineage: the input of the per-key minimum."""
     rows = records.derive_companies(tagged, load_time, keep=LINEAGE)
-    lead = list(dedup.EXTRACT_ORDER) + [c for c in FIRST_COLUMNS if c not in dedup.EXTRACT_ORDER]
-    first = F.min(F.struct(*[F.col(c) for c in lead])).alias("_first")
-    return rows.groupBy("cnpj_basico").agg(first)
+    return rows.select("cnpj_basico", *FIRST_COLUMNS)
 
 
 def member_counts(tagged: DataFrame) -> DataFrame:
-    """Streaming aggregate: accepted and rejected records per member."""
+    """Accepted and rejected records per member."""
     return tagged.groupBy("archive", "member").agg(
         F.count_if(F.col("reject_reason").isNull()).cast("bigint").alias("accepted"),
         F.count_if(F.col("reject_reason").isNotNull()).cast("bigint").alias("rejected"),
     )
 
 
-def _flatten_first(df: DataFrame) -> DataFrame:
-    return df.select("cnpj_basico", *[F.col(f"_first.{c}").alias(c) for c in FIRST_COLUMNS])
-
-
 def fold_firsts(logged: DataFrame) -> DataFrame:
     """Per key, the first of the logged first records (the log's compaction and its read)."""
     return dedup.keep_first(logged.select("cnpj_basico", *FIRST_COLUMNS), columns=tuple(FIRST_COLUMNS))
 
 
-def current_firsts(spark: SparkSession, progress: str, schema: T.StructType) -> DataFrame:
+def current_firsts(spark: SparkSession, progress: str) -> DataFrame:
     """Per key, the first record over every batch output so far (with lineage)."""
-    return fold_firsts(common.read_log(spark, _paths(progress)["firsts"], schema))
+    return fold_firsts(common.read_log(spark, _paths(progress)["firsts"], FIRST_SCHEMA))
 
 
-def current_companies(spark: SparkSession, progress: str, schema: T.StructType) -> DataFrame:
-    return current_firsts(spark, progress, schema).select(*C.COMPANY_COLUMN_NAMES)
+def current_companies(spark: SparkSession, progress: str) -> DataFrame:
+    """The curated table as it stands after every batch processed so far."""
+    return current_firsts(spark, progress).select(*C.COMPANY_COLUMN_NAMES)
 
 
-def current_member_audit(spark: SparkSession, progress: str, schema: T.StructType) -> DataFrame:
+def current_member_audit(spark: SparkSession, progress: str) -> DataFrame:
     """DF[archive, member, loaded, removed, rejected] over everything that has arrived."""
-    counts = spark.read.parquet(_paths(progress)["members"])
-    loaded = current_firsts(spark, progress, schema).groupBy("archive", "member").agg(
+    logged = common.read_batches(spark, _paths(progress)["members"], MEMBER_COUNT_SCHEMA)
+    counts = logged.groupBy("archive", "member").agg(
+        F.sum("accepted").cast("bigint").alias("accepted"), F.sum("rejected").cast("bigint").alias("rejected")
+    )
+    loaded = current_firsts(spark, progress).groupBy("archive", "member").agg(
         F.count(F.lit(1)).cast("bigint").alias("loaded")
     )
     j = counts.join(loaded, ["archive", "member"], "left")
@@ -107,32 +123,35 @@ def stream_registry(
     files_per_batch: int | None = 1,
     parts: tuple[str, ...] = ("rejects", "firsts", "members"),
     compact_every: int = common.COMPACT_EVERY,
-) -> T.StructType:
-    """Process every raw record that has landed in `landing`; returns the first-record schema."""
+) -> None:
+    """Process every raw record that has landed in `landing`, writing the chosen `parts` per batch."""
     p = _paths(progress)
     at = run_load_time(spark, progress, load_time)
     schema = spark.read.parquet(landing).schema
-
-    def tagged() -> DataFrame:
-        return records.parse_records(common.read_landing(spark, landing, schema, files_per_batch))
-
-    def start(frame, name: str, **sink):
-        w = frame.writeStream.option("checkpointLocation", os.path.join(p["checkpoints"], name)).trigger(availableNow=True)
-        if "path" in sink:
-            w = w.format("parquet").outputMode("append").option("path", sink["path"])
-        else:
-            w = w.outputMode(sink["mode"]).foreachBatch(sink["writer"])
-        common.run_until_caught_up(w.start())
-
-    if "rejects" in parts:
-        start(reject_rows(tagged()), "rejects", path=p["rejects"])
-    firsts = _flatten_first(first_records(tagged(), at))
-    if "firsts" in parts:
-        writer = common.log_writer(p["firsts"], fold_firsts, firsts.schema, compact_every)
-        start(firsts, "firsts", mode="update", writer=writer)
-    if "members" in parts:
-        start(member_counts(tagged()), "members", mode="complete", writer=common.overwrite_writer(p["members"]))
-    return firsts.schema
+    tagged = records.parse_records(common.read_landing(spark, landing, schema, files_per_batch))
+    write_rejects = common.batch_writer(p["rejects"])
+    write_firsts = common.log_writer(p["firsts"], fold_firsts, FIRST_SCHEMA, compact_every)
+    write_members = common.batch_writer(p["members"])
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if "rejects" in parts:
+                write_rejects(reject_rows(batch), batch_id)
+            if "firsts" in parts:
+                write_firsts(fold_firsts(first_rows(batch, at)), batch_id)
+            if "members" in parts:
+                write_members(member_counts(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (
+        tagged.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", os.path.join(p["checkpoints"], "records"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    common.run_until_caught_up(query)
 
 
 def stream_registry_load(
@@ -141,8 +160,8 @@ def stream_registry_load(
 ) -> DataFrame:
     """Load the landed records into the curated table; returns the current table."""
     progress = progress or common.progress_dir(spark, "streaming_registry_load")
-    schema = stream_registry(spark, landing, progress, load_time, files_per_batch, ("rejects", "firsts"))
-    return current_companies(spark, progress, schema)
+    stream_registry(spark, landing, progress, load_time, files_per_batch, ("rejects", "firsts", "members"))
+    return current_companies(spark, progress)
 
 
 def stream_load_audit(
@@ -150,10 +169,11 @@ def stream_load_audit(
 ) -> DataFrame:
     """Count loaded, removed and rejected records per member over the landed records."""
     progress = progress or common.progress_dir(spark, "streaming_load_audit")
-    schema = stream_registry(spark, landing, progress, None, files_per_batch, ("firsts", "members"))
-    return current_member_audit(spark, progress, schema)
+    stream_registry(spark, landing, progress, None, files_per_batch, ("firsts", "members"))
+    return current_member_audit(spark, progress)
 
 
 def rejected_so_far(spark: SparkSession, progress: str) -> DataFrame:
     """The quarantined records written so far."""
-    return spark.read.parquet(_paths(progress)["rejects"])
+    path = _paths(progress)["rejects"]
+    return common.read_batches(spark, path, "archive string").drop(common.BATCH_DIR)

@@ -108,11 +108,11 @@ def test_stream_replaces_a_key_when_its_earlier_record_arrives_later(spark, scra
 def test_compacted_logs_give_the_same_results(spark, scratch, odd_dir):
     lines = lines_frame(spark)
     landing = land(spark, lines, os.path.join(scratch, "landing"), 5)
-    compacted = registry_stream.stream_registry(spark, landing, os.path.join(scratch, "p1"), AT, 1, ("firsts",), 2)
-    plain = registry_stream.stream_registry(spark, landing, os.path.join(scratch, "p2"), AT, 1, ("firsts",), 0)
+    registry_stream.stream_registry(spark, landing, os.path.join(scratch, "p1"), AT, 1, ("firsts",), 2)
+    registry_stream.stream_registry(spark, landing, os.path.join(scratch, "p2"), AT, 1, ("firsts",), 0)
     assert common.latest_snapshot(spark, os.path.join(scratch, "p1", "firsts")) is not None
-    a = registry_stream.current_companies(spark, os.path.join(scratch, "p1"), compacted)
-    b = registry_stream.current_companies(spark, os.path.join(scratch, "p2"), plain)
+    a = registry_stream.current_companies(spark, os.path.join(scratch, "p1"))
+    b = registry_stream.current_companies(spark, os.path.join(scratch, "p2"))
     assert sorted(rows_of_spark(a)[1]) == sorted(rows_of_spark(b)[1])
     table = spark.read.parquet(os.path.join(odd_dir, "loaded_companies.parquet"))
     gates_landing = land(spark, table, os.path.join(scratch, "gates"), 5)

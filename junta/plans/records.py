@@ -20,7 +20,7 @@ from junta.sources import tables
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank raw records split into fields, with lineage and reject reason."""
-    return records.parse_records(tables.registry_lines(spark, data_dir))
+    return records.parse_records(records.spread(tables.registry_lines(spark, data_dir)))
 
 
 def _with_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,13 @@ def test_compacted_logs_give_the_same_results(spark, scratch, odd_dir):
     gates_landing = land(spark, table, os.path.join(scratch, "gates"), 5)
     got = quality_stream.stream_gate_counts(spark, gates_landing, os.path.join(scratch, "g"), compact_every=2)
     assert sorted(rows_of_spark(got)[1]) == sorted(rows_of_spark(quality.dq_suite(table))[1])
+
+
+def test_stream_counts_null_keys_as_one_shared_key(spark, scratch):
+    # Made-up company rows: two NULL keys and a key repeated across files.
+    rows = [(k, f"N{i}") for i, k in enumerate([None, None, "00000001", "00000001", "00000001", "00000002"])]
+    table = spark.createDataFrame(rows, "cnpj_basico string, razao_social string")
+    full = spark.createDataFrame([r + (None,) * 11 for r in rows], C.COMPANY_SCHEMA)
+    landing = land(spark, full, os.path.join(scratch, "landing"), 3)
+    got = {r["gate"]: r["violations"] for r in quality_stream.stream_gate_counts(spark, landing, os.path.join(scratch, "p")).collect()}
+    assert got["dq09_key_unique"] == 3 == quality.key_unique_count(table).first()["violations"]

@@ -1,19 +1,24 @@
 """The thirteen quality-gate counts kept current over a stream of company rows.
 
-Twelve gates are row predicates, so their counts add up across micro-batches:
-one streaming aggregate of `count_if`s in complete mode holds them. The
-key-uniqueness gate needs every key's running row count: a streaming count per
-key (NULL keys form one group) in update mode, reduced per task before its
-shuffle so a hot key's copies never meet in one task. After each micro-batch
-the touched keys' running counts are written under the batch id; a key's count
-is the largest it has reached, and the gate is the sum of count - 1 over keys,
-which counts a repeated key even when its copies arrive in different batches.
+One streaming query writes, for every micro-batch and under its batch id (a
+replayed batch replaces its own output):
+
+* the batch's twelve row-gate counts, one row: these add up across batches;
+* the batch's row count per key (NULL keys form one group), reduced per task
+  before its shuffle so a hot key's copies never meet in one task.
+
+The suite is read as the sum of the batch counts, and the key-uniqueness gate
+as the sum over keys of (total rows - 1), which counts a repeated key even when
+its copies arrive in different batches. The per-key log is folded into a
+snapshot every fifty batches. No operator state is kept: the per-key totals
+are as large as the table, and the logs already hold them.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,35 +30,37 @@ from junta.streaming import common
 KEY = "cnpj_basico"
 
 
-def row_totals(stream: DataFrame, profile: str = "contract") -> DataFrame:
-    """Streaming aggregate: the twelve row-gate counts."""
+def row_totals(batch: DataFrame, profile: str = "contract") -> DataFrame:
+    """The twelve row-gate counts of one batch, as one row."""
     rules = quality.row_rules(profile)
-    return stream.agg(*[F.count_if(p).cast("bigint").alias(g) for g, p in rules.items()])
+    return batch.agg(*[F.count_if(p).cast("bigint").alias(g) for g, p in rules.items()])
 
 
-def key_counts(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: running row count per key (NULL keys together)."""
-    return stream.groupBy(KEY).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+def key_counts(batch: DataFrame) -> DataFrame:
+    """Rows per key in one batch (NULL keys together)."""
+    return batch.groupBy(KEY).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
 KEY_COUNT_SCHEMA = f"{KEY} string, n bigint"
 
 
-def latest_counts(logged: DataFrame) -> DataFrame:
-    """Per key, the largest running count logged (the log's compaction and its read)."""
-    return logged.groupBy(KEY).agg(F.max("n").alias("n"))
+def summed_counts(logged: DataFrame) -> DataFrame:
+    """Per key, the rows logged over all batches (the log's compaction and its read)."""
+    return logged.groupBy(KEY).agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def key_surplus(spark: SparkSession, out: str) -> DataFrame:
-    """One row: surplus rows over repeated keys, from the latest running count of every key."""
-    latest = latest_counts(common.read_log(spark, os.path.join(out, "key_counts"), KEY_COUNT_SCHEMA))
-    return latest.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("dq09_key_unique"))
+    """One row: surplus rows over repeated keys, from every key's total so far."""
+    totals = summed_counts(common.read_log(spark, os.path.join(out, "key_counts"), KEY_COUNT_SCHEMA))
+    return totals.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("dq09_key_unique"))
 
 
 def current_suite(spark: SparkSession, out: str, profile: str = "contract") -> DataFrame:
-    """DF[gate, violations, passed] from the latest results of the two streaming aggregates."""
+    """DF[gate, violations, passed] over every batch processed so far."""
     names = list(quality.row_rules(profile))
-    totals = spark.read.parquet(os.path.join(out, "row_totals")).select(*names)
+    schema = ", ".join(f"{g} bigint" for g in names)
+    logged = common.read_batches(spark, os.path.join(out, "row_totals"), schema)
+    totals = logged.agg(*[F.coalesce(F.sum(g), F.lit(0)).cast("bigint").alias(g) for g in names])
     wide = fx.side_by_side(totals, key_surplus(spark, out))
     rows = wide.unpivot([], list(C.GATE_NAMES), "gate", "violations")
     return rows.select("gate", "violations", (F.col("violations") == 0).alias("passed"))
@@ -69,25 +76,28 @@ def stream_gate_counts(
 ) -> DataFrame:
     """Process every company row that has landed in `landing` and return the current suite.
 
-    `progress` holds offsets, state and results; pass the same folder again to resume.
+    `progress` holds offsets and results; pass the same folder again to resume.
     """
     progress = progress or common.progress_dir(spark, "streaming_gate_counts")
     out = os.path.join(progress, "results")
     schema = spark.read.parquet(landing).schema
-    totals = row_totals(common.read_landing(spark, landing, schema, files_per_batch), profile)
-    counts = key_counts(common.read_landing(spark, landing, schema, files_per_batch))
-    sinks = (
-        ("row_totals", totals, "complete", common.overwrite_writer(os.path.join(out, "row_totals"))),
-        ("key_counts", counts, "update",
-         common.log_writer(os.path.join(out, "key_counts"), latest_counts, KEY_COUNT_SCHEMA, compact_every)),
+    write_totals = common.batch_writer(os.path.join(out, "row_totals"))
+    write_keys = common.log_writer(os.path.join(out, "key_counts"), summed_counts, KEY_COUNT_SCHEMA, compact_every)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_totals(row_totals(batch, profile), batch_id)
+            write_keys(key_counts(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (
+        common.read_landing(spark, landing, schema, files_per_batch)
+        .writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", os.path.join(progress, "checkpoints", "rows"))
+        .trigger(availableNow=True)
+        .start()
     )
-    for name, frame, mode, writer in sinks:
-        query = (
-            frame.writeStream.outputMode(mode)
-            .foreachBatch(writer)
-            .option("checkpointLocation", os.path.join(progress, "checkpoints", name))
-            .trigger(availableNow=True)
-            .start()
-        )
-        common.run_until_caught_up(query)
+    common.run_until_caught_up(query)
     return current_suite(spark, out, profile)

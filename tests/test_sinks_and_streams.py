@@ -128,3 +128,10 @@ def test_stream_counts_null_keys_as_one_shared_key(spark, scratch):
     landing = land(spark, full, os.path.join(scratch, "landing"), 3)
     got = {r["gate"]: r["violations"] for r in quality_stream.stream_gate_counts(spark, landing, os.path.join(scratch, "p")).collect()}
     assert got["dq09_key_unique"] == 3 == quality.key_unique_count(table).first()["violations"]
+
+
+def test_stream_of_nothing_gives_thirteen_zeros(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    spark.createDataFrame([], C.COMPANY_SCHEMA).write.parquet(landing)
+    got = quality_stream.stream_gate_counts(spark, landing, os.path.join(scratch, "p")).collect()
+    assert len(got) == 13 and all(r["violations"] == 0 and r["passed"] for r in got)

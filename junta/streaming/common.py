@@ -35,10 +35,9 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 def use_disk_backed_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose another provider.
 
-    The per-key state of these jobs grows with the number of companies (one
-    first record per key, one entry per distinct key or attempt); the built-in
-    provider keeps all of it in executor memory, RocksDB keeps it on local disk
-    with checkpoints in the progress folder.
+    Operator state grows with the keys it tracks; the built-in provider keeps
+    all of it in executor memory, RocksDB keeps it on local disk with
+    checkpoints in the progress folder.
     """
     current = spark.conf.get(STATE_PROVIDER_CONF, IN_MEMORY_STATE)
     if current == IN_MEMORY_STATE:
@@ -53,7 +52,6 @@ def progress_dir(spark: SparkSession, job: str) -> str:
 
 def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of `folder` as a stream, optionally a bounded number of files per micro-batch."""
-    use_disk_backed_state(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -36,6 +36,7 @@ def stream_leaderboard(
 ) -> DataFrame:
     """Take in every attempt that has landed in `landing`, once each, and return the current board."""
     progress = progress or common.progress_dir(spark, "streaming_run_leaderboard")
+    common.use_disk_backed_state(spark)
     schema = spark.read.parquet(landing).schema
     stream = common.read_landing(spark, landing, schema, files_per_batch)
     query = (

@@ -91,3 +91,21 @@ def test_member_counters_match_python(spark):
             removed += 1
         want[(a, m)] = (loaded, removed, rejected)
     assert got == want
+
+
+def test_distinct_key_estimate_is_within_two_percent(spark, small_dir, odd_dir):
+    from junta.functions import columns as fx
+    from junta.plans import registry
+
+    for folder in (small_dir, odd_dir):
+        est = registry.approx_distinct_keys(spark, folder).first()["estimate"]
+        accepted = registry.tagged_records(spark, folder).filter(F.col("reject_reason").isNull())
+        exact = accepted.select(fx.key_zero_pad("c0")).distinct().count()
+        assert abs(est - exact) <= 0.02 * exact
+
+
+def test_distinct_key_estimate_is_exact_for_few_keys(spark):
+    from junta.operators.duplicates import approx_distinct
+
+    df = spark.range(0, 5000).select((F.col("id") % 97).cast("string").alias("k")).repartition(5)
+    assert df.agg(approx_distinct(F.col("k"))).first()[0] == 97

@@ -38,7 +38,7 @@ def top_keys(profile: DataFrame, k: int = 10, key: str = "cnpj_basico") -> DataF
     order = [F.col("records").desc(), F.col(key).asc()]
     top = profile.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("rank", key, "records", "archives", "versions")
+    return ranked.select("rank", key, "records", "archives", "versions").orderBy("rank")
 
 
 def conflicts(rows: DataFrame, key: str = "cnpj_basico") -> DataFrame:

@@ -56,7 +56,7 @@ def archive_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     is_zip = F.lower(F.col("archive")).endswith(".zip")
     zips = listing.filter(is_zip).groupBy("archive").agg(F.max("archive_bytes").alias("archive_bytes"))
     numbered = ranking.positions(zips, [F.col("archive")], name="ordinal")
-    return numbered.select("archive", "archive_bytes", "ordinal")
+    return numbered.select("archive", "archive_bytes", "ordinal").orderBy("ordinal")
 
 
 def registry_full_load(spark: SparkSession, data_dir: str, load_time: str | None = None) -> DataFrame:

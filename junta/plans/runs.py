@@ -40,7 +40,7 @@ def best_run_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_leaderboard(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """Owners ranked by their best classified attempt; only positions 1..k when k is given."""
-    return runs.leaderboard(scored_attempts(spark, data_dir), k).select(*LEADERBOARD_COLUMNS)
+    return runs.leaderboard(scored_attempts(spark, data_dir), k).select(*LEADERBOARD_COLUMNS).orderBy("position")
 
 
 def latest_run_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def ranking_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select(
         "position", "owner", "repository", "run_id", "score", "seconds", "peak_ram_mb", "storage_total_mb",
         "total_rows", "created_at",
-    )
+    ).orderBy("position")
 
 
 def run_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

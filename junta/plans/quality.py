@@ -45,17 +45,17 @@ dq13_timestamp_present = _gate("dq13_timestamp_present")
 
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All thirteen gates with the contract name rules."""
-    return quality.dq_suite(_companies(spark, data_dir), "contract")
+    return quality.dq_suite(_companies(spark, data_dir), "contract").orderBy("gate")
 
 
 def dq_suite_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """All thirteen gates with the strict name rules (empty names flagged)."""
-    return quality.dq_suite(_companies(spark, data_dir), "strict")
+    return quality.dq_suite(_companies(spark, data_dir), "strict").orderBy("gate")
 
 
 def dq_suite_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     """All thirteen gates with the ASCII name rules (any Latin-1 letter above ASCII flagged)."""
-    return quality.dq_suite(_companies(spark, data_dir), "ascii")
+    return quality.dq_suite(_companies(spark, data_dir), "ascii").orderBy("gate")
 
 
 def dq_verdict_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,12 @@ def load_evaluation(spark: SparkSession, data_dir: str, lo: int = C.VOLUME_LO, h
 
 def size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per size code as stored, NULL its own group."""
-    return profile.value_counts(_companies(spark, data_dir), "porte_codigo")
+    return profile.value_counts(_companies(spark, data_dir), "porte_codigo").orderBy("value")
 
 
 def band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per capital band label as stored, NULL and wrong labels their own groups."""
-    return profile.value_counts(_companies(spark, data_dir), "capital_social_faixa")
+    return profile.value_counts(_companies(spark, data_dir), "capital_social_faixa").orderBy("value")
 
 
 def null_rate(spark: SparkSession, data_dir: str) -> DataFrame:

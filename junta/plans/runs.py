@@ -63,7 +63,7 @@ def dq_report_gate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_failure_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gate: attempts reporting it, attempts failing it, and its total violations."""
-    return runs.gate_failure_frequency(runs.gate_rows(tables.eval_runs(spark, data_dir)))
+    return runs.gate_failure_frequency(runs.gate_rows(tables.eval_runs(spark, data_dir))).orderBy("gate")
 
 
 def owner_attempt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     s = scored_attempts(spark, data_dir)
     return s.groupBy(runs.utc_day(F.col("created_at")).alias("day"), "status").agg(
         F.count(F.lit(1)).cast("bigint").alias("n")
-    )
+    ).orderBy("day", "status")
 
 
 def ranking_board(spark: SparkSession, data_dir: str) -> DataFrame:

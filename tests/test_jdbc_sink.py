@@ -21,6 +21,7 @@ def test_create_table_declares_contract_types():
 
 
 def test_contract_rows_leave_out_breaking_rows(spark):
+    # Made-up rows: one valid, one with a key too wide, one without a role code.
     good = ("00000001", "ACME", "2062", "49", 1.0, "01", "MICRO EMPRESA", None, "ATÉ 1K", False,
             "ENTIDADES EMPRESARIAIS", False, dt.datetime(2024, 1, 1))
     too_wide = ("000000012",) + good[1:]

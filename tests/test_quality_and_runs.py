@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from junta import contract as C
 from junta.operators import consistency, quality, runs
 
+# Made-up company rows for the tests; the damaged variants below break one rule each on purpose.
 CLEAN = ("00000001", "ACME LTDA", "2062", "49", 5000.0, "01", "MICRO EMPRESA", None, "1K A 10K", False,
          "ENTIDADES EMPRESARIAIS", False, dt.datetime(2024, 1, 1))
 

@@ -108,3 +108,15 @@ def test_staged_load_from_zip_archives_equals_the_row_load(spark, scratch):
     rows = run_load(tagged(spark), LoadPaths.under(os.path.join(scratch, "rows")), AT)
     assert table(staged.curated) == table(rows.curated)
     assert table(staged.audit) == table(rows.audit)
+
+
+def test_uncommitted_rows_stay_invisible_until_committed(spark, scratch):
+    target = os.path.join(scratch, "t")
+    resume.load_archives(tagged(spark), target, ["10.zip"], AT)
+    committed = table(resume.read_target(spark, target))
+    resume.write_uncommitted(tagged(spark), target, "2.zip", AT)
+    assert table(resume.read_target(spark, target)) == committed
+    assert resume.committed_archives(spark, target) == ["10.zip"]
+    final = resume.resume(tagged(spark), target, ["10.zip", "2.zip", "3.ZIP"], AT)
+    assert resume.committed_archives(spark, target) == ["10.zip", "2.zip", "3.ZIP"]
+    assert len(table(final)) == 5

@@ -51,3 +51,29 @@ def test_sink_writes_minimal_quoting(spark):
     df = spark.createDataFrame([tuple(c) for c in cases], "f0 string, f1 string, f2 string")
     lines = [r["value"] for r in files.to_delimited_lines(df).collect()]
     assert sorted(lines) == sorted(quote_minimal(c) for c in cases)
+
+
+def test_capital_parse_matches_python(spark):
+    import re
+
+    rng = random.Random(99)
+    alphabet = list("0123456789") * 3 + [".", ",", "-", " ", "a", "e", "+"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(600)]
+
+    def expected(t: str) -> float:
+        s = t.replace(".", "").replace(",", ".")
+        return float(s) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", s) else 0.0
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", fx.locale_number_parse("t").alias("v")).collect()}
+    assert all(got[i] == expected(t) for i, t in enumerate(texts))
+
+
+def test_name_normalize_matches_python_over_latin1(spark):
+    rng = random.Random(17)
+    ws = "\t\n\u000b\u000c\r \u0085 "
+    alphabet = [chr(c) for c in range(0x20, 0x100) if c not in (0x7F,)] + list(ws) * 4
+    names = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(600)]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
+    got = {r["i"]: r["v"] for r in df.select("i", fx.name_normalize("n").alias("v")).collect()}
+    assert all(got[i] == n.strip(ws).upper() for i, n in enumerate(names))

@@ -77,3 +77,14 @@ def test_name_normalize_matches_python_over_latin1(spark):
     df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
     got = {r["i"]: r["v"] for r in df.select("i", fx.name_normalize("n").alias("v")).collect()}
     assert all(got[i] == n.strip(ws).upper() for i, n in enumerate(names))
+
+
+def test_digit_suffix_matches_python(spark):
+    import re
+
+    rng = random.Random(23)
+    alphabet = list("0123456789") * 6 + ["A", " ", "\n", "١", "-"]
+    names = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 16))) for _ in range(800)]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
+    got = {r["i"]: r["v"] for r in df.select("i", fx.digit_suffix_flag("n").alias("v")).collect()}
+    assert all(got[i] == bool(re.search(r"[0-9]{11}\Z", n)) for i, n in enumerate(names))

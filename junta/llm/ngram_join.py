@@ -13,8 +13,11 @@ from junta.llm.components import components, small_side
 from junta.llm.words import chunks, mix, shingles, split_words
 from junta.session import checkpoint_dir
 
-# Hashes counted in one group, and entries of the table of repeated n-grams that every task gets (9 bytes each).
-GROUP_HASHES, TABLE_ENTRIES = 2_000_000, 6_000_000
+# Hashes counted in one group, and 64-bit words of a set's parity sketch.
+GROUP_HASHES, SKETCH = 2_000_000, 4
+# An n-gram is common if a chunk of texts has it in this share of its texts, in a tenth of all chunks. There are at
+# most as many as ten times the n-grams of fifty texts, however many texts there are.
+COMMON_SHARE, COMMON_CHUNKS = 0.02, 0.1
 
 
 def gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,89 +31,102 @@ def gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def set_keys(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n`` (distinct n-grams) and ``key``, equal for equal sets."""
+    """``doc_id``, ``n`` (distinct n-grams), ``key`` (equal for equal sets) and ``sketch`` of each text.
+
+    A bit of the sketch is the parity of the n-grams that fall to it, so two sketches differ in no more bits than the
+    sets have different n-grams. ``often`` holds, once for a chunk of texts, the n-grams that many of them have.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             grams, first = gram_sets(batch.column("text"), width)
+            n = np.diff(first)
             total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams))))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n": np.diff(first), "key": (total[first[1:]] - total[first[:-1]]).view(np.int64)})
+            bits = 64 * SKETCH
+            spot = np.repeat(np.arange(len(n)), n) * bits + (mix(grams + np.uint64(1)) % np.uint64(bits)).astype(np.int64)
+            odd = np.bincount(spot, minlength=len(n) * bits) % 2
+            sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            found, seen = np.unique(grams, return_counts=True)
+            often = found[seen >= max(8, COMMON_SHARE * len(n))].view(np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "n": n, "key": (total[first[1:]] - total[first[:-1]]).view(np.int64),
+                "sketch": pa.ListArray.from_arrays(np.arange(0, len(n) * SKETCH + 1, SKETCH).astype(np.int32), sketch),
+                "often": pa.array([often.tolist()] + [None] * (len(n) - 1), pa.list_(pa.int64())),
+            })
 
-    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, n long, key long")
+    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, n long, key long, sketch array<long>, often array<long>")
 
 
-def repeated_grams(docs: DataFrame, width: int, total: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """N-grams that occur in several texts, ascending, their counts up to 255, and whether these are all there are.
+def planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their bytes of equal weight together; those that hardly change compress away."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    Counts cover all texts. Hashes travel packed, by ranges. If more than TABLE_ENTRIES repeat, the most frequent of
-    each range are given; the rest then count as rare, which changes the order of the join's work but not its result.
-    """
-    groups = max(8, -(-total // GROUP_HASHES))
-    most = TABLE_ENTRIES // groups
-    edges = np.array([(i << 64) // groups for i in range(1, groups)], np.uint64)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+def from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
-        def packed() -> pa.RecordBatch:
-            grams = np.sort(np.concatenate(held))
-            cuts = np.concatenate(([0], np.searchsorted(grams, edges), [len(grams)]))
-            # Bytes of equal weight together: the high ones hardly change in sorted numbers and compress away.
-            data = [grams[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(cuts, cuts[1:])]
-            return pa.RecordBatch.from_pydict({"part": pa.array(range(groups), pa.int32()), "grams": pa.array(data, pa.binary())})
 
-        for batch in chunks(batches):
-            held.append(gram_sets(batch.column("text"), width)[0])
-            size += len(held[-1])
-            if size >= 4 * GROUP_HASHES:
-                yield packed()
-                held, size = [], 0
-        if held:
-            yield packed()
-
-    def count(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in group["grams"].to_pylist() if x]
-        grams, seen = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
-        grams, seen = grams[seen > 1], seen[seen > 1]
-        whole = len(grams) <= most
-        if not whole:
-            top = np.sort(np.argpartition(-seen, most)[:most])
-            grams, seen = grams[top], seen[top]
-        return pa.table({"grams": pa.array([grams.tobytes()], pa.binary()), "seen": pa.array([np.minimum(seen, 255).astype(np.uint8).tobytes()], pa.binary()), "whole": [whole]})
-
-    rows = docs.select("text").mapInArrow(pack, "part int, grams binary").groupBy("part").applyInArrow(count, "grams binary, seen binary, whole boolean").toArrow()
-    grams = np.frombuffer(b"".join(rows["grams"].to_pylist()), np.uint64)
-    seen = np.frombuffer(b"".join(rows["seen"].to_pylist()), np.uint8)
-    order = np.argsort(grams)
-    return grams[order], seen[order], all(rows["whole"].to_pylist())
-
-
-def prefixes(docs: DataFrame, width: int, percent: int, table: tuple[np.ndarray, np.ndarray, bool]) -> DataFrame:
-    """The n-grams by which a document can meet similar ones: ``gram``, ``doc``, ``n`` and the gram's place, ``at``.
+def repeated_grams(docs: DataFrame, width: int, total: int, common: np.ndarray) -> DataFrame:
+    """``doc``, ``gram`` and ``seen``, the number of texts with the n-gram, for all n-grams that several texts have.
 
-    With n-grams in one order for all, rarest first, two sets of the wanted similarity share one of their first
-    n - ceil(percent * n / 100) + 1. Those known to occur in no other text are left out.
+    N-grams travel packed, by ranges of their hashes, and a range is counted in one task. The ``common`` ones (sorted),
+    of which one range could have any number, aren't counted but spread over all tasks; they rank behind all others.
+    48 bits of a hash tell n-grams apart here; the few that fall together cost a comparison and change no result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    groups = max(8, -(-total // GROUP_HASHES))
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, whole = shared.value
-        for batch in chunks(batches):
-            grams, first = gram_sets(batch.column("text"), width)
-            n = np.diff(first)
-            text = np.repeat(np.arange(len(n)), n)
-            spot = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
-            count = np.where(known[spot] == grams, seen[spot], 0) if len(known) else np.zeros(len(grams), np.uint8)
-            order = np.lexsort((grams, count, text))
-            at = np.arange(len(grams)) - first[:-1][text]
-            keep = at < (n + (-percent * n // 100) + 1)[text]
-            if whole:
-                keep &= count[order] > 0
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, turn = [], 0, 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            grams, ids = (np.concatenate(x) for x in zip(*held))
+            usual = np.isin(grams, shared.value)
+            part = ((grams >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+            part[usual] = -1 - (ids[usual] + turn) % groups
+            order = np.lexsort((grams, part))
+            part, grams, ids = part[order], (grams[order] >> np.uint64(16)).view(np.int64), ids[order]
+            cuts = np.flatnonzero(np.diff(part, prepend=np.iinfo(np.int64).min, append=np.iinfo(np.int64).max))
             yield pa.RecordBatch.from_pydict({
-                "gram": grams[order][keep].view(np.int64), "doc": batch.column("doc_id").to_numpy()[text[keep]],
-                "n": n[text[keep]].astype(np.int32), "at": at[keep].astype(np.int32),
+                "part": part[cuts[:-1]], "grams": pa.array([planes(grams[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                "docs": pa.array([planes(ids[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(work, "gram long, doc long, n int, at int")
+        for batch in chunks(batches):
+            grams, first = gram_sets(batch.column("text"), width)
+            held.append((grams, np.repeat(batch.column("doc_id").to_numpy(), np.diff(first))))
+            size += len(grams)
+            if size >= GROUP_HASHES:
+                yield from packed()
+                held, size, turn = [], 0, turn + 1
+        if size:
+            yield from packed()
+
+    def count(part: tuple, group: pa.Table) -> pa.Table:
+        grams, ids = (np.concatenate([from_planes(x) for x in group[c].to_pylist()]) for c in ("grams", "docs"))
+        if part[0].as_py() < 0:
+            return pa.table({"doc": ids, "gram": grams, "seen": pa.array(np.full(len(ids), np.iinfo(np.int32).max, np.int32))})
+        order = np.argsort(grams, kind="stable")
+        grams, ids = grams[order], ids[order]
+        begin = np.flatnonzero(np.diff(grams, prepend=-1))
+        seen = np.repeat(np.diff(np.append(begin, len(grams))), np.diff(np.append(begin, len(grams))))
+        return pa.table({"doc": ids[seen > 1], "gram": grams[seen > 1], "seen": seen[seen > 1].astype(np.int32)})
+
+    return docs.select("doc_id", "text").mapInArrow(pack, "part long, grams binary, docs binary").groupBy("part").applyInArrow(count, "doc long, gram long, seen int")
+
+
+def prefixes(repeated: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The n-grams by which a document can meet similar ones: ``gram``, ``doc``, ``n``, ``sketch``, and its place, ``at``.
+
+    With n-grams in one order for all, rarest first, two sets of the wanted similarity share one of their first
+    n - ceil(percent * n / 100) + 1. Those in no other text come first and meet nobody; only the others are given.
+    """
+    shares = repeated.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("seen", "gram"))).alias("grams"))
+    sized = shares.join(sizes.select(F.col("doc_id").alias("doc"), "n", "sketch"), "doc")
+    alone = F.col("n") - F.size("grams")
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    meeting = sized.withColumn("alone", alone).where(first > F.col("alone"))
+    placed = meeting.select("doc", "n", "sketch", "alone", F.posexplode(F.slice("grams", F.lit(1), (first - F.col("alone")).cast("int"))).alias("at", "g"))
+    return placed.select("g.gram", "doc", "n", "sketch", (F.col("at") + F.col("alone")).alias("at"))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -130,10 +146,7 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
             for left, right in zip(batch.column("x"), batch.column("y")):
                 x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
                 need = -(-percent * (len(x) + len(y)) // (100 + percent))
-                # Suffix filter: in each sixteenth of the hashes, no more can be common than the smaller part has.
-                borders = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
-                parts = [np.diff(np.searchsorted(s, borders), prepend=0, append=len(s)) for s in (x, y)]
-                keep.append(bool(np.minimum(*parts).sum() >= need and len(np.intersect1d(x, y, assume_unique=True)) >= need))
+                keep.append(len(np.intersect1d(x, y, assume_unique=True)) >= need)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     with_sets = pairs.join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("x")), "a").join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("y")), "b")
@@ -149,29 +162,36 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
 
     Equal sets are one document from the start. Of the rest, those sharing a prefix n-gram are compared in two steps,
     so that a large group of near copies doesn't give all its pairs: first each with the n-gram's most typical document,
-    then, where the found groups still leave several in one n-gram, all pairs across groups. Pairs must pass the length
-    and positional filters, and are verified once.
+    then, where the found groups still leave several in one n-gram, all pairs across groups. Pairs must pass filters by
+    length, by the n-gram's places and by the whole sets' sketches before they are verified, once.
     """
     checkpoint_dir(docs.sparkSession)
     keys = set_keys(docs, width).checkpoint()
     classes = keys.where("n > 0").groupBy("n", "key").agg(F.min("doc_id").alias("class"), F.count(F.lit(1)).alias("copies"))
-    member = keys.join(classes.where("copies > 1").drop("copies"), ["n", "key"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class")).checkpoint()
+    member = keys.join(classes.where("copies > 1").drop("copies"), ["n", "key"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class"), "sketch").checkpoint()
     copies = member.where("doc_id <> class").select(F.col("doc_id").alias("_copy"))
     texts = docs.select("doc_id", "text").join(small_side(copies), F.col("doc_id") == F.col("_copy"), "left_anti")
-    total = member.agg(F.sum("n")).first()[0] or 0
-    grams = prefixes(texts, width, percent, repeated_grams(texts, width, total)).checkpoint()
+    total, parts = member.agg(F.sum("n")).first()[0] or 0, keys.where("often is not null").count()
+    common = keys.select(F.explode("often").alias("gram")).groupBy("gram").count().where(F.col("count") >= COMMON_CHUNKS * parts)
+    common = np.sort(common.select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
+    grams = prefixes(repeated_grams(texts, width, total, common), member, percent).checkpoint()
 
     def near(x: str, y: str):
         """Whether two documents that share an n-gram can be similar, by their sizes and its places."""
         n, m, i, j = F.col(f"{x}.n"), F.col(f"{y}.n"), F.col(f"{x}.at"), F.col(f"{y}.at")
         common = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
-        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * common >= percent * (n + m))
+        apart = sum(F.bit_count(F.get(f"{x}.sketch", F.lit(k)).bitwiseXOR(F.get(f"{y}.sketch", F.lit(k)))) for k in range(SKETCH))
+        return (
+            (100 * F.least(n, m) >= percent * F.greatest(n, m))
+            & ((100 + percent) * common >= percent * (n + m))
+            & ((100 + percent) * apart <= (100 - percent) * (n + m))
+        )
 
     def distinct_pairs(joined: DataFrame) -> DataFrame:
         x, y = F.col("x.doc"), F.col("y.doc")
         return joined.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct().checkpoint()
 
-    typical = grams.groupBy("gram").agg(F.min(F.struct("at", "doc", "n")).alias("t"), F.count(F.lit(1)).alias("docs")).where("docs > 1").select("gram", "t.*")
+    typical = grams.groupBy("gram").agg(F.min(F.struct("at", "doc", "n", "sketch")).alias("t"), F.count(F.lit(1)).alias("docs")).where("docs > 1").select("gram", "t.*")
     first = distinct_pairs(grams.alias("x").join(typical.alias("y"), "gram").where((F.col("x.doc") != F.col("y.doc")) & near("x", "y")))
     links = verified(first, texts, width, percent)
 

@@ -14,18 +14,12 @@ from junta import contract as C
 from junta.functions import columns as fx
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal an input into so many partitions before it is parsed; by default it stays as the scan splits it.
 
-    Parsing is the CPU-heavy step and runs where the scan runs; a small extract
-    in one file would otherwise parse in one task. A large extract already
-    arrives in many splits and is returned unchanged (no shuffle). Call it on a
-    plain scan: counting the splits of a plan with exchanges would run them.
+    Worth its shuffle for an extract that arrives in a few large files that can't be split.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(partitions) if partitions else df
 
 
 def now_text() -> str:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from junta import contract as C
 from junta.operators import ranking
 
-REPORT_SCHEMA = "map<string,bigint>"
 
 
 def attempts(runs: DataFrame) -> DataFrame:
@@ -34,15 +33,19 @@ def composite_score(seconds: Column, ram_mb: Column, storage_mb: Column) -> Colu
 
 
 def report_map(report: Column) -> Column:
-    """The gate report as map<string,bigint>; NULL when missing or not a JSON object."""
-    return F.from_json(report, REPORT_SCHEMA)
+    """The gate report as map<string,string>; NULL when missing or not one whole JSON object.
+
+    Read as the only element of a list, since the parser ignores text after a value that stands alone.
+    """
+    objects = F.from_json(F.concat(F.lit("["), report, F.lit("]")), "array<map<string,string>>")
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def run_status(lo: int = C.VOLUME_LO, hi: int = C.VOLUME_HI) -> Column:
     """The first failed check of an attempt, in check order, or CLASSIFICADO."""
     exit_code, rows = F.col("exit_code"), F.col("total_rows")
     report = report_map(F.col("dq_report"))
-    dirty = report.isNull() | F.exists(F.map_values(report), lambda v: v.isNull() | (v > 0))
+    dirty = report.isNull() | F.exists(F.map_values(report), lambda v: F.coalesce(v.try_cast("double") > 0, F.lit(False)))
     return (
         F.when(exit_code == 137, F.lit(C.STATUS_OOM))
         .when(exit_code.isNotNull() & (exit_code != 0), F.lit(C.STATUS_EXEC))
@@ -107,7 +110,7 @@ def latest_per_owner(scored_runs: DataFrame) -> DataFrame:
 def gate_rows(runs: DataFrame) -> DataFrame:
     """One row per (attempt, gate) of every attempt whose report is a valid JSON object."""
     rep = attempts(runs).select("run_id", report_map(F.col("dq_report")).alias("m"))
-    return rep.filter(F.col("m").isNotNull()).select("run_id", F.explode("m").alias("gate", "violations"))
+    return rep.filter(F.col("m").isNotNull()).select("run_id", F.explode("m").alias("gate", "violations")).withColumn("violations", F.col("violations").try_cast("decimal(38,6)").try_cast("bigint"))
 
 
 def gate_failure_frequency(rows: DataFrame) -> DataFrame:

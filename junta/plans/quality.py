@@ -136,3 +136,18 @@ def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def capital_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies, total and average share capital per size code of the company table."""
     return profile.capital_by_size(_companies(spark, data_dir))
+
+
+SEGMENTS = ("capital_social_faixa", "natureza_juridica_grupo", "is_mei", "ente_federativo_presente")
+
+
+def company_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies and capital for every combination of the segment columns, with all subtotals and the grand total."""
+    companies = tables.loaded_companies(spark, data_dir)
+    names = F.array_compact(F.array(*[F.when(F.grouping(c) == 0, c) for c in SEGMENTS]))
+    cube = companies.cube(*SEGMENTS).agg(
+        F.array_join(names, ",").alias("grouped_by"), F.count(F.lit(1)).alias("companies"),
+        F.coalesce(F.sum("capital_social"), F.lit(0.0)).alias("capital_total"),
+        F.count_if((F.col("capital_social") > 1000) & ~F.col("is_mei")).alias("b2b"),
+    )
+    return cube.select("grouped_by", *SEGMENTS, "companies", "capital_total", "b2b")

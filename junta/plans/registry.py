@@ -9,7 +9,7 @@ folder inside the shared work folder and return them read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from junta.functions import columns as fx
@@ -21,21 +21,18 @@ from junta.sinks import files
 from junta.sources import tables
 
 
-def extract_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def extract_records(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Raw records of every non-directory member of every zip archive in the folder.
 
-    With `spread`, a table that arrives in fewer splits than the cluster has
-    cores is spread over all of them first (see records.spread).
+    With `partitions`, the table is dealt into so many first (see records.spread).
     """
-    lines = tables.registry_lines(spark, data_dir)
-    if spread:
-        lines = records.spread(lines)
+    lines = records.spread(tables.registry_lines(spark, data_dir), partitions)
     return extract_lines(lines, tables.registry_members(spark, data_dir))
 
 
-def tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagged_records(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Non-blank extract records parsed into fields, each with its reject reason."""
-    return records.parse_records(extract_records(spark, data_dir, spread=True))
+    return records.parse_records(extract_records(spark, data_dir, partitions))
 
 
 def full_load(
@@ -161,3 +158,30 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_rate_by_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive: records, rejects, and the share rejected as malformed and as invalid-key."""
     return profile.reject_rates(tagged_records(spark, data_dir))
+
+
+def member_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and unpacked bytes of each archive member, and their ratio to the largest member's, to plan task sizes."""
+    per = tables.registry_lines(spark, data_dir).groupBy("archive", "member_index", "member").agg(
+        F.count_if(F.length("raw") > 0).alias("records"), F.sum(F.length("raw") + 1).cast("bigint").alias("bytes")
+    )
+    most = per.agg(F.max("records").alias("_records"), F.max("bytes").alias("_bytes"))  # one row
+    ratio = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
+    joined = per.join(F.broadcast(most), F.lit(True))
+    return joined.select(*per.columns, ratio("records", "_records").alias("records_ratio"), ratio("bytes", "_bytes").alias("bytes_ratio"))
+
+
+def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejects per reason across each source's successive loads, marking a reason that a source sends for the first time."""
+    loads, rejects = tables.read_table(spark, data_dir, "load_runs"), tables.read_table(spark, data_dir, "load_rejects")
+    counts = rejects.groupBy("load_id", "reject_reason").agg(F.count(F.lit(1)).alias("rejects"))
+    reasons = counts.join(loads.select("load_id", "source"), "load_id").select("source", "reject_reason").distinct()
+    grid = loads.join(reasons, "source").join(counts, ["load_id", "reject_reason"], "left").fillna(0, ["rejects"])
+    order = Window.partitionBy("source", "reject_reason").orderBy("load_time", "load_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("loaded") + F.col("removed") + F.col("rejected")
+    return grid.select(
+        "source", "load_id", "load_time", "reject_reason", "rejects", F.lag("rejects").over(order).alias("previous"),
+        F.when(total > 0, F.col("rejects") / total).otherwise(0.0).alias("share"),
+        ((F.col("rejects") > 0) & F.coalesce(F.sum("rejects").over(earlier) == 0, F.lit(False))).alias("new_reason"),
+    )

@@ -110,12 +110,10 @@ def test_field_counts(spark, fields, reason):
     assert records.parse_records(lines).first()["reject_reason"] == reason
 
 
-def test_spread_only_touches_under_partitioned_input(spark):
-    cores = spark.sparkContext.defaultParallelism
+def test_input_is_dealt_out_only_when_asked(spark):
     one = spark.range(100).coalesce(1)
-    assert records.spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(0, 100, 1, cores * 2)
-    assert records.spread(many) is many
+    assert records.spread(one) is one
+    assert records.spread(one, 5).rdd.getNumPartitions() == 5
 
 
 def test_clock_reading_is_zone_less_text():

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from junta.llm.components import small_side
 from junta.session import checkpoint_dir
 
 # Word positions that count (1) and that are ignored (0). Whichever three of sixteen words in a row are exchanged, one
@@ -22,14 +23,14 @@ def word_hashes(text: Column | str) -> Column:
     return F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
 
 
-def with_seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """A row for each word position and each mask that fits from there, with the hash of the words that count."""
-    def seed(number: int, mask: str) -> Column:
-        words = [F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]
-        return F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *words))
+def seeds(words: Column, masks: Sequence[str]) -> Column:
+    """For each word position and each mask that fits from there, the hash of the words that count (``seed``, ``at``)."""
+    def of(number: int, mask: str) -> Column:
+        last = F.size(words) - len(mask)
+        hashed = lambda at: F.struct(F.xxhash64(F.lit(number), *[F.get(words, at + i) for i, bit in enumerate(mask) if bit == "1"]).alias("seed"), at.alias("at"))
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), hashed))
 
-    placed = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
-    return placed.select("*", F.explode(F.array(*[seed(i, m) for i, m in enumerate(masks)])).alias("seed")).where("seed is not null")
+    return F.flatten(F.array_compact(F.array(*[of(i, m) for i, m in enumerate(masks)])))
 
 
 def find_benchmark_passages(
@@ -45,21 +46,30 @@ def find_benchmark_passages(
     and ``text``, ``benchmark`` needs ``item_id`` and ``text``; repeated rows of either give the result once.
     """
     checkpoint_dir(docs.sparkSession)
-    items = benchmark.select("item_id", word_hashes("text").alias("words")).where(F.size("words") > 0)
-    seeds = with_seeds(items, masks).select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item_words")).distinct().checkpoint()
-    if seeds.count() <= BROADCAST_HASHES:
-        seeds = F.broadcast(seeds)
-    texts = docs.select("doc_id", word_hashes("text").alias("words")).where(F.size("words") > 0)
-    hits = with_seeds(texts, masks).join(seeds, "seed")
-    length = F.size("item_words")
-    span = F.least(F.lit(window), length)
-    begin = F.greatest(F.lit(0), F.least(F.col("item_at") + max(map(len, masks)) // 2 - F.floor(span / 2), length - span)).cast("int")
-    shift = F.col("at") - F.col("item_at")
-    equal = F.aggregate(
-        F.sequence(begin, begin + span - 1), F.lit(0),
-        lambda n, i: n + F.when(F.get("words", i + shift) == F.get("item_words", i), 1).otherwise(0),
-    )
-    found = hits.select("doc_id", "item_id", shift.alias("doc_word"), (equal / span).alias("similarity"))
+    words = F.col("words")
+    items = benchmark.select("item_id", word_hashes("text").alias("words")).distinct()
+    item_seeds = items.select("item_id", words.alias("item_words"), F.explode(seeds(words, masks)).alias("s"))
+    known = item_seeds.select("s.seed", "item_id", F.col("s.at").alias("item_at"), "item_words").checkpoint()
+    if known.count() <= BROADCAST_HASHES:
+        known = F.broadcast(known)
+    # As the one element of a list, the words are made once for a text, not again for each use of them.
+    texts = docs.select("doc_id", F.explode(F.array(word_hashes("text"))).alias("words"))
+    placed = texts.select("doc_id", F.explode(seeds(words, masks)).alias("s")).select("doc_id", "s.*")
+    hit = F.struct("item_id", "item_at", "item_words", (F.col("at") - F.col("item_at")).alias("shift"))
+    hits = placed.join(known, "seed").groupBy("doc_id").agg(F.collect_set(hit).alias("hits")).checkpoint()
+
+    def judged(h: Column) -> Column:
+        length = F.size(h["item_words"])
+        span = F.least(F.lit(window), length)
+        begin = F.greatest(F.lit(0), F.least(h["item_at"] + max(map(len, masks)) // 2 - F.floor(span / 2).cast("int"), length - span))
+        # The document's words at the same places; none where it begins later or ends earlier.
+        first = F.greatest(F.lit(0), begin + h["shift"])
+        beside = F.slice(words, first + 1, F.greatest(F.lit(0), begin + h["shift"] + span - first))
+        own = F.slice(h["item_words"], first - h["shift"] + 1, span)
+        equal = F.size(F.filter(F.arrays_zip(own.alias("x"), beside.alias("y")), lambda p: p["x"] == p["y"]))
+        return F.struct(h["item_id"].alias("item_id"), h["shift"].alias("doc_word"), (equal / span).alias("similarity"))
+
+    found = texts.join(small_side(hits), "doc_id").select("doc_id", F.explode(F.transform("hits", judged)).alias("f")).select("doc_id", "f.*")
     return found.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id", "doc_word").agg(F.max("similarity").alias("similarity"))
 
 

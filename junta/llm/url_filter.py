@@ -20,9 +20,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 class Bloom:
-    """A Bloom filter of 64-bit keys with a false-positive rate of about ``rate``."""
+    """A Bloom filter of 64-bit keys with a false-positive rate of about ``rate``. ``seed`` picks its hash functions."""
 
-    def __init__(self, keys: np.ndarray, rate: float):
+    def __init__(self, keys: np.ndarray, rate: float, seed: int = 0):
+        self.seed = mix(np.array([seed + 1], np.uint64))
         self.hashes = max(1, round(-math.log2(rate)))
         self.size = np.uint64(max(64, math.ceil(1.4427 * len(keys) * -math.log2(rate))))
         bits = np.zeros(int(self.size), bool)
@@ -31,13 +32,11 @@ class Bloom:
         self.bits = np.packbits(bits)
 
     def spots(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+        keys = mix(keys ^ self.seed)
         step = mix(keys) | np.uint64(1)
         for k in range(self.hashes):
             yield mix(keys + np.uint64(k) * step) % self.size
 
-    def __contains__(self, key: int) -> bool:
-        return bool(self.holds(np.array([key], np.uint64))[0])
-
     def holds(self, keys: np.ndarray) -> np.ndarray:
         found = np.ones(len(keys), bool)
         for spot in self.spots(keys):
@@ -52,7 +51,7 @@ class Cascade:
     def __init__(self, first: Bloom, listed: np.ndarray, others: np.ndarray):
         self.levels, inside, outside = [first], others, listed
         while len(inside):
-            level = Bloom(inside, 0.5)
+            level = Bloom(inside, 0.5, len(self.levels))  # other hashes than before, or two keys might never part
             self.levels.append(level)
             inside, outside = outside[level.holds(outside)], inside
 

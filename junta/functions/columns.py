@@ -89,11 +89,20 @@ def name_normalize(c1: Column | str) -> Column:
     return F.upper(F.btrim(F.coalesce(_col(c1), F.lit("")), F.lit(C.WS)))
 
 
-def locale_number_parse(c4: Column | str) -> Column:
-    """'1.234,56' -> 1234.56; blank or unreadable text -> 0.0. Never NULL, NaN or infinite."""
+def locale_number_parse(c4: Column | str, on_error: str = "zero") -> Column:
+    """'1.234,56' -> 1234.56; blank text -> 0.0. Never NULL, NaN or infinite.
+
+    Other text that is no number gives 0.0 too, or with on_error="fail" ends the job with an error that shows it.
+    """
+    if on_error not in ("zero", "fail"):
+        raise ValueError(f"on_error must be 'zero' or 'fail', not {on_error!r}")
     s = F.translate(_col(c4), ",.", ".")
     v = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-    return F.when(v.isNotNull() & (F.abs(v) < F.lit(float("inf"))), v).otherwise(F.lit(0.0))
+    number = F.when(v.isNotNull() & (F.abs(v) < F.lit(float("inf"))), v)
+    if on_error == "fail":
+        filled = F.btrim(_col(c4)) != ""
+        number = number.when(filled, F.raise_error(F.concat(F.lit("share capital is no number: "), _col(c4))).cast("double"))
+    return number.otherwise(F.lit(0.0))
 
 
 def code_default_fill(c5: Column | str, default: str = C.SIZE_DEFAULT_CODE) -> Column:

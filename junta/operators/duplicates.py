@@ -23,22 +23,22 @@ VERSION_COLUMNS = tuple(c for c in C.COMPANY_COLUMN_NAMES if c not in ("cnpj_bas
 SKETCH_LG_K = 16
 
 
-def key_profile(accepted: DataFrame, key: str = "cnpj_basico") -> DataFrame:
-    """DF[key, records, archives, versions] over accepted records with c1..c6 and archive."""
-    version = F.struct(*[F.col(c) for c in C.RAW_FIELDS[1:]])
-    return accepted.groupBy(key).agg(
-        F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.count_distinct("archive").cast("bigint").alias("archives"),
-        F.count_distinct(version).cast("bigint").alias("versions"),
-    )
+def top_keys(accepted: DataFrame, k: int = 10, key: str = "cnpj_basico") -> DataFrame:
+    """The k keys with most records, ties by key, with rank 1..k and their numbers of archives and versions.
 
-
-def top_keys(profile: DataFrame, k: int = 10, key: str = "cnpj_basico") -> DataFrame:
-    """The k keys with most records, ties by key, with rank 1..k (a top-k, then a window over k rows)."""
+    `accepted` holds records with c1..c6 and archive. All of them are only counted per key; archives and versions
+    are counted over the distinct records of the k keys alone.
+    """
     order = [F.col("records").desc(), F.col(key).asc()]
-    top = profile.orderBy(*order).limit(k)
+    top = accepted.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("records")).orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("rank", key, "records", "archives", "versions").orderBy("rank")
+    version = F.struct(*[F.col(c) for c in C.RAW_FIELDS[1:]])
+    theirs = accepted.join(F.broadcast(ranked), key).select("rank", key, "records", "archive", version.alias("version"))
+    counted = theirs.distinct().groupBy("rank", key, "records").agg(
+        F.count_distinct("archive").cast("bigint").alias("archives"),
+        F.count_distinct("version").cast("bigint").alias("versions"),
+    )
+    return counted.orderBy("rank")
 
 
 def conflicts(rows: DataFrame, key: str = "cnpj_basico") -> DataFrame:

@@ -69,11 +69,11 @@ def reject_reason(n_fields: Column, c0: Column) -> Column:
 _NAME, _CAPITAL, _SIZE, _NATURE = "_name", "_capital", "_size", "_nature"
 
 
-def shared_values() -> list[Column]:
+def shared_values(on_error: str = "zero") -> list[Column]:
     """The normalised name, parsed capital, filled size code and nature code, from c1, c4, c5 and c2."""
     return [
         fx.name_normalize("c1").alias(_NAME),
-        fx.locale_number_parse("c4").alias(_CAPITAL),
+        fx.locale_number_parse("c4", on_error).alias(_CAPITAL),
         fx.code_default_fill("c5").alias(_SIZE),
         fx.nz("c2").alias(_NATURE),
     ]
@@ -99,12 +99,15 @@ def company_columns(load_time: str) -> list[Column]:
     ]
 
 
-def derive_companies(parsed: DataFrame, load_time: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def derive_companies(
+    parsed: DataFrame, load_time: str | None = None, keep: tuple[str, ...] = (), on_error: str = "zero"
+) -> DataFrame:
     """Accepted records (reject_reason NULL) to the thirteen company columns; duplicates kept.
 
-    `keep` names input columns (lineage, line_id) carried in front of the company columns.
+    `keep` names input columns (lineage, line_id) carried in front of the company columns;
+    `on_error` tells what share capital that is no number does (see locale_number_parse).
     """
     at = load_time or now_text()
     accepted = parsed.filter(F.col("reject_reason").isNull())
-    shared = accepted.select(*keep, "c0", "c3", "c6", *shared_values())
+    shared = accepted.select(*keep, "c0", "c3", "c6", *shared_values(on_error))
     return shared.select(*keep, *company_columns(at))

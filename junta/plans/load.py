@@ -2,10 +2,9 @@
 
 Stages, each a DataFrame step that Spark plans and distributes:
 
-1. Tag: every non-blank record is parsed once and carries its reject reason
-   (malformed, invalid key or none). The tagged records are persisted on local
-   disk (serialised, off the heap) because three outputs read them; a lost
-   block is recomputed from the source.
+1. Tag: every non-blank record carries its fields and its reject reason
+   (malformed, invalid key or none). Kept rows and rejects each parse the records
+   anew, which costs less than a second copy of the extract on executor disks.
 2. Keep first: accepted records become the thirteen company columns and the
    first record of each padded key, in extract order, wins. This is one map-side
    partial minimum and one shuffle on the key; the kept rows (with lineage) are
@@ -24,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,14 +75,11 @@ def extract_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
     return lines.join(extract_members(members), ["archive", "member_index"], "left_semi")
 
 
-def company_rows(tagged: DataFrame, load_time: str, keep: tuple[str, ...] = LINEAGE) -> DataFrame:
-    """Accepted records as the thirteen company columns, duplicates kept, with `keep` in front."""
-    return records.derive_companies(tagged, load_time, keep=keep)
-
-
-def keep_first_companies(tagged: DataFrame, load_time: str, keep: tuple[str, ...] = LINEAGE) -> DataFrame:
+def keep_first_companies(
+    tagged: DataFrame, load_time: str, keep: tuple[str, ...] = LINEAGE, on_error: str = "zero"
+) -> DataFrame:
     """One row per padded key: the first accepted record in extract order, with its lineage."""
-    rows = company_rows(tagged, load_time, keep)
+    rows = records.derive_companies(tagged, load_time, keep, on_error)
     payload = tuple(c for c in keep if c not in dedup.EXTRACT_ORDER) + C.COMPANY_COLUMN_NAMES[1:]
     return dedup.keep_first(rows, columns=dedup.EXTRACT_ORDER + payload)
 
@@ -108,32 +103,25 @@ def run_load(
     load_time: str | None = None,
     allow_empty: bool = False,
     target: Callable[[DataFrame], DataFrame] | None = None,
-    persist: bool = True,
+    on_error: str = "zero",
 ) -> LoadOutputs:
     """Run the load over tagged records (see records.parse_text) and write all its outputs.
 
     `target` writes the curated table and returns it read back; by default the
-    Parquet folder `paths.target` is replaced whole. `persist=False` skips
-    caching the tagged records when they are already a cheap table scan.
+    Parquet folder `paths.target` is replaced whole. With `on_error="fail"`, share
+    capital that is no number ends the load before any output changes.
     """
     at = load_time or records.now_text()
-    if persist:
-        tagged = tagged.persist(StorageLevel.DISK_ONLY)
-    try:
-        observed = Observation("contract")
-        first = keep_first_companies(tagged, at).observe(observed, *quality.contract_metrics())
-        kept = files.write_parquet(first, paths.kept)
-        metrics = observed.get
-        quality.raise_on_violations(metrics)
-        curated = kept.select(*C.COMPANY_COLUMN_NAMES)
-        rejects = files.write_parquet(reject_rows(tagged), paths.rejects)
-        members = audit.member_counters(tagged, kept)
-        audit_table = files.write_parquet(audit.audit_rollup(members), paths.audit)
-        if metrics["rows"] == 0 and not allow_empty:
-            raise files.EmptyLoadError("refusing to replace the target with an empty load")
-        write = target or parquet_target(paths.target, allow_empty=True)
-        written = write(curated)
-    finally:
-        if persist:
-            tagged.unpersist()
-    return LoadOutputs(written, rejects, audit_table, tagged, kept, paths)
+    observed = Observation("contract")
+    first = keep_first_companies(tagged, at, on_error=on_error).observe(observed, *quality.contract_metrics())
+    kept = files.write_parquet(first, paths.kept)
+    metrics = observed.get
+    quality.raise_on_violations(metrics)
+    curated = kept.select(*C.COMPANY_COLUMN_NAMES)
+    rejects = files.write_parquet(reject_rows(tagged), paths.rejects)
+    members = audit.member_counters(tagged, rejects, kept)
+    audit_table = files.write_parquet(audit.audit_rollup(members), paths.audit)
+    if metrics["rows"] == 0 and not allow_empty:
+        raise files.EmptyLoadError("refusing to replace the target with an empty load")
+    write = target or parquet_target(paths.target, allow_empty=True)
+    return LoadOutputs(write(curated), rejects, audit_table, tagged, kept, paths)

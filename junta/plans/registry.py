@@ -41,10 +41,11 @@ def full_load(
     load_time: str | None = None,
     paths: LoadPaths | None = None,
     allow_empty: bool = False,
+    on_error: str = "zero",
 ) -> LoadOutputs:
     """Run the whole load of the folder's extract and return all its outputs."""
     paths = paths or LoadPaths.fresh(spark, "registry_full_load")
-    return run_load(tagged_records(spark, data_dir), paths, load_time, allow_empty)
+    return run_load(tagged_records(spark, data_dir), paths, load_time, allow_empty, on_error=on_error)
 
 
 def archive_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def _accepted_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k padded keys with most accepted records, with their archives and versions."""
-    return duplicates.top_keys(duplicates.key_profile(_accepted_keyed(spark, data_dir)), k)
+    return duplicates.top_keys(_accepted_keyed(spark, data_dir), k)
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str, load_time: str | None = None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,11 +29,30 @@ def full_refresh(df: DataFrame, path: str, allow_empty: bool = False) -> DataFra
     """Replace the target folder whole with exactly the rows of `df`.
 
     An empty input leaves the target untouched and fails unless allowed, so a
-    broken upstream step cannot wipe a good table.
+    broken upstream step cannot wipe a good table. The rows are written beside
+    the target and take its place only when complete, so a failed write leaves
+    it readable. The replaced version stays beside it as `<path>.before-<id>`
+    for whoever owns the folder to remove.
     """
     if not allow_empty and df.isEmpty():
         raise EmptyLoadError(f"refusing to replace {path} with an empty load")
-    return write_parquet(df, path)
+    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    df.write.parquet(f"{path}.new-{run}")
+    swap_in(df.sparkSession, f"{path}.new-{run}", path, f"{path}.before-{run}")
+    return df.sparkSession.read.parquet(path)
+
+
+def swap_in(spark: SparkSession, new: str, path: str, before: str) -> None:
+    """Rename `path`, if there is one, to `before`, and `new` to `path`."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    replaces = store.exists(place(path))
+    if replaces and not store.rename(place(path), place(before)):
+        raise OSError(f"cannot move {path} aside; the new table is at {new}")
+    if not store.rename(place(new), place(path)):
+        if replaces:
+            store.rename(place(before), place(path))
+        raise OSError(f"cannot move {new} to {path}")
 
 
 # Delimited text for an external bulk copy: ';' separator, '"' quotes, no header.

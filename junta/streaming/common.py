@@ -74,15 +74,6 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def overwrite_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function replacing `path` with each micro-batch (for complete-mode results)."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 # A change log is compacted into a snapshot after this many micro-batches.
 COMPACT_EVERY = 50
 SNAPSHOTS = "_snapshots"
@@ -100,7 +91,8 @@ def log_writer(
     After batches every-1, 2*every-1, ... the log read so far is folded with
     `fold` (an associative reduction such as a per-key minimum) and written to
     `path`/_snapshots/upto=<id>; reads then take that snapshot and only the
-    batches after it. Nothing is deleted.
+    batches after it. A replayed batch folds again from the snapshot before, never
+    from the one that it replaces. Nothing is deleted.
     """
     batches = batch_writer(path)
 
@@ -108,29 +100,35 @@ def log_writer(
         batches(df, batch_id)
         if every and (batch_id + 1) % every == 0:
             spark = df.sparkSession
-            folded = fold(read_log(spark, path, schema))
+            folded = fold(read_log(spark, path, schema, through=batch_id))
             folded.write.mode("overwrite").parquet(os.path.join(path, SNAPSHOTS, f"upto={batch_id}"))
 
     return write
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """The batch id covered by the newest snapshot of a change log, if any."""
-    ids = [int(n.split("=", 1)[1]) for n in list_names(spark, os.path.join(path, SNAPSHOTS)) if n.startswith("upto=")]
-    ids = [i for i in ids if path_exists(spark, os.path.join(path, SNAPSHOTS, f"upto={i}", "_SUCCESS"))]
-    return max(ids) if ids else None
+def ids_under(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers of the folders `<prefix>=<number>` directly under `path`."""
+    return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, path) if n.startswith(f"{prefix}="))
+
+
+def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The batch id covered by the newest complete snapshot of a change log, if any, made before batch `before`."""
+    folder = os.path.join(path, SNAPSHOTS)
+    ids = [i for i in ids_under(spark, folder, "upto") if before is None or i < before]
+    return next((i for i in reversed(ids) if path_exists(spark, os.path.join(folder, f"upto={i}", "_SUCCESS"))), None)
 
 
-def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A change log as one table: its newest complete snapshot plus the batches written after it."""
-    cols = [f.name for f in spark.createDataFrame([], schema).schema.fields]
-    upto = latest_snapshot(spark, path)
-    batches = read_batches(spark, path, schema)
-    if upto is None:
-        return batches.select(*cols)
-    after = batches.filter(F.col(BATCH_DIR) > upto).select(*cols)
-    snapshot = spark.read.schema(schema).parquet(os.path.join(path, SNAPSHOTS, f"upto={upto}")).select(*cols)
-    return snapshot.unionByName(after)
+def read_log(spark: SparkSession, path: str, schema, through: int | None = None) -> DataFrame:
+    """A change log as one table: its newest complete snapshot plus the batches written after it.
+
+    With `through`, the log as of that batch, from an earlier snapshot. Only the folders needed are listed.
+    """
+    upto = latest_snapshot(spark, path, through)
+    after = [i for i in ids_under(spark, path, BATCH_DIR) if (upto is None or i > upto) and (through is None or i <= through)]
+    folders = [os.path.join(path, f"{BATCH_DIR}={i}") for i in after]
+    if upto is not None:
+        folders.append(os.path.join(path, SNAPSHOTS, f"upto={upto}"))
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -9,8 +9,8 @@ replayed batch replaces its own output):
 
 The suite is read as the sum of the batch counts, and the key-uniqueness gate
 as the sum over keys of (total rows - 1), which counts a repeated key even when
-its copies arrive in different batches. The per-key log is folded into a
-snapshot every fifty batches. No operator state is kept: the per-key totals
+its copies arrive in different batches. Both logs are folded into snapshots
+every fifty batches. No operator state is kept: the per-key totals
 are as large as the table, and the logs already hold them.
 """
 
@@ -36,6 +36,15 @@ def row_totals(batch: DataFrame, profile: str = "contract") -> DataFrame:
     return batch.agg(*[F.count_if(p).cast("bigint").alias(g) for g, p in rules.items()])
 
 
+def totals_schema(profile: str) -> str:
+    return ", ".join(f"{g} bigint" for g in quality.row_rules(profile))
+
+
+def summed_totals(logged: DataFrame) -> DataFrame:
+    """The row-gate counts summed over all logged batches, as one row."""
+    return logged.agg(*[F.coalesce(F.sum(g), F.lit(0)).cast("bigint").alias(g) for g in logged.columns])
+
+
 def key_counts(batch: DataFrame) -> DataFrame:
     """Rows per key in one batch (NULL keys together)."""
     return batch.groupBy(KEY).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
@@ -57,10 +66,7 @@ def key_surplus(spark: SparkSession, out: str) -> DataFrame:
 
 def current_suite(spark: SparkSession, out: str, profile: str = "contract") -> DataFrame:
     """DF[gate, violations, passed] over every batch processed so far."""
-    names = list(quality.row_rules(profile))
-    schema = ", ".join(f"{g} bigint" for g in names)
-    logged = common.read_batches(spark, os.path.join(out, "row_totals"), schema)
-    totals = logged.agg(*[F.coalesce(F.sum(g), F.lit(0)).cast("bigint").alias(g) for g in names])
+    totals = summed_totals(common.read_log(spark, os.path.join(out, "row_totals"), totals_schema(profile)))
     wide = fx.side_by_side(totals, key_surplus(spark, out))
     rows = wide.unpivot([], list(C.GATE_NAMES), "gate", "violations")
     return rows.select("gate", "violations", (F.col("violations") == 0).alias("passed"))
@@ -81,7 +87,7 @@ def stream_gate_counts(
     progress = progress or common.progress_dir(spark, "streaming_gate_counts")
     out = os.path.join(progress, "results")
     schema = spark.read.parquet(landing).schema
-    write_totals = common.batch_writer(os.path.join(out, "row_totals"))
+    write_totals = common.log_writer(os.path.join(out, "row_totals"), summed_totals, totals_schema(profile), compact_every)
     write_keys = common.log_writer(os.path.join(out, "key_counts"), summed_counts, KEY_COUNT_SCHEMA, compact_every)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -13,8 +13,8 @@ replaces its own output, so nothing is lost or doubled on restart):
 
 The curated table is the per-key minimum over all batch outputs: a key whose
 earlier record arrives late simply gets a smaller minimum, which replaces its
-row. The first-record log is folded into a snapshot every fifty batches, so
-reading it stays bounded. Loaded per member is counted from the current first
+row. First records and member counts are folded into snapshots every fifty
+batches, so reading them stays bounded. Loaded per member is counted from the current first
 records and removed = accepted - loaded.
 
 Progress (source offsets, outputs and the run's load time) lives in one folder;
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from junta import contract as C
-from junta.operators import dedup, records
+from junta.operators import audit, dedup, records
 from junta.plans.load import LINEAGE, reject_rows
 from junta.session import path_exists
 from junta.streaming import common
@@ -78,11 +78,10 @@ def first_rows(tagged: DataFrame, load_time: str) -> DataFrame:
     return rows.select("cnpj_basico", *FIRST_COLUMNS)
 
 
-def member_counts(tagged: DataFrame) -> DataFrame:
-    """Accepted and rejected records per member."""
-    return tagged.groupBy("archive", "member").agg(
-        F.count_if(F.col("reject_reason").isNull()).cast("bigint").alias("accepted"),
-        F.count_if(F.col("reject_reason").isNotNull()).cast("bigint").alias("rejected"),
+def fold_member_counts(logged: DataFrame) -> DataFrame:
+    """Per member, the accepted and rejected records logged over all batches."""
+    return logged.groupBy("archive", "member").agg(
+        F.sum("accepted").cast("bigint").alias("accepted"), F.sum("rejected").cast("bigint").alias("rejected")
     )
 
 
@@ -103,10 +102,7 @@ def current_companies(spark: SparkSession, progress: str) -> DataFrame:
 
 def current_member_audit(spark: SparkSession, progress: str) -> DataFrame:
     """DF[archive, member, loaded, removed, rejected] over everything that has arrived."""
-    logged = common.read_batches(spark, _paths(progress)["members"], MEMBER_COUNT_SCHEMA)
-    counts = logged.groupBy("archive", "member").agg(
-        F.sum("accepted").cast("bigint").alias("accepted"), F.sum("rejected").cast("bigint").alias("rejected")
-    )
+    counts = fold_member_counts(common.read_log(spark, _paths(progress)["members"], MEMBER_COUNT_SCHEMA))
     loaded = current_firsts(spark, progress).groupBy("archive", "member").agg(
         F.count(F.lit(1)).cast("bigint").alias("loaded")
     )
@@ -131,7 +127,7 @@ def stream_registry(
     tagged = records.parse_records(common.read_landing(spark, landing, schema, files_per_batch))
     write_rejects = common.batch_writer(p["rejects"])
     write_firsts = common.log_writer(p["firsts"], fold_firsts, FIRST_SCHEMA, compact_every)
-    write_members = common.batch_writer(p["members"])
+    write_members = common.log_writer(p["members"], fold_member_counts, MEMBER_COUNT_SCHEMA, compact_every)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -141,7 +137,7 @@ def stream_registry(
             if "firsts" in parts:
                 write_firsts(fold_firsts(first_rows(batch, at)), batch_id)
             if "members" in parts:
-                write_members(member_counts(batch), batch_id)
+                write_members(audit.tagged_member_counts(batch), batch_id)
         finally:
             batch.unpersist()
 

@@ -75,7 +75,7 @@ def test_member_counters_match_python(spark):
     tagged = spark.createDataFrame(rows, "archive string, member string, member_index int, record_no long, k string, reject_reason string")
     accepted = tagged.filter(F.col("reject_reason").isNull())
     kept = dedup.keep_first(accepted, "k", columns=("archive", "member_index", "record_no", "member"))
-    got = {(r["archive"], r["member"]): (r["loaded"], r["removed"], r["rejected"]) for r in audit.member_counters(tagged, kept).collect()}
+    got = {(r["archive"], r["member"]): (r["loaded"], r["removed"], r["rejected"]) for r in audit.member_counters(tagged, tagged.where("reject_reason is not null"), kept).collect()}
     kept_no = {}
     for a, m, mi, n, k, reason in sorted(rows, key=lambda r: (r[0].encode(), r[2], r[3])):
         if reason is None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from junta.operators import audit, quality, records
 from junta.plans import resume
 from junta.plans.load import LoadPaths, run_load
-from junta.plans.staging import staged_load
+from junta.plans.staging import resumable_load, staged_load
 from junta.sinks.files import EmptyLoadError
 
 AT = "2024-05-06 07:08:09"
@@ -120,3 +120,28 @@ def test_uncommitted_rows_stay_invisible_until_committed(spark, scratch):
     final = resume.resume(tagged(spark), target, ["10.zip", "2.zip", "3.ZIP"], AT)
     assert resume.committed_archives(spark, target) == ["10.zip", "2.zip", "3.ZIP"]
     assert len(table(final)) == 5
+
+
+@pytest.mark.parametrize("stop_after", [0, 1, 3])
+def test_load_from_archives_goes_on_after_a_stop(spark, scratch, stop_after):
+    folder, target = write_extract(os.path.join(scratch, "extract")), os.path.join(scratch, "target")
+    names = ["10.zip", "2.zip", "3.ZIP", "4_empty.zip"]
+    for name in names[:stop_after]:
+        resume.load_archives(tagged(spark), target, [name], AT)
+    resume.write_uncommitted(tagged(spark), target, names[stop_after], AT)
+    full = table(run_load(tagged(spark), LoadPaths.under(os.path.join(scratch, "full")), AT).curated)
+    assert table(resumable_load(spark, folder, target, AT)) == full
+    assert resume.committed_archives(spark, target) == names
+    assert table(resumable_load(spark, folder, target, AT)) == full
+
+
+def test_strict_capital_ends_the_load_before_the_target_changes(spark, scratch):
+    paths = LoadPaths.under(scratch)
+    run_load(tagged(spark), paths, AT, on_error="fail")
+    before = table(spark.read.parquet(paths.target))
+    # A made-up record whose share capital is no number.
+    bad = spark.createDataFrame([("z.zip", "m", 0, 0, b'"42";"x";"2062";"49";"ten";"01";""')],
+                                "archive string, member string, member_index int, record_no long, raw binary")
+    with pytest.raises(Exception, match="no number: ten"):
+        run_load(records.parse_records(bad), paths, AT, on_error="fail")
+    assert table(spark.read.parquet(paths.target)) == before

@@ -8,6 +8,7 @@ import os
 import pytest
 from compare import rows_of_spark
 from extracts import lines_frame
+from pyspark.sql import functions as F
 
 from junta import contract as C
 from junta.operators import quality, records, runs
@@ -135,3 +136,22 @@ def test_stream_of_nothing_gives_thirteen_zeros(spark, scratch):
     spark.createDataFrame([], C.COMPANY_SCHEMA).write.parquet(landing)
     got = quality_stream.stream_gate_counts(spark, landing, os.path.join(scratch, "p")).collect()
     assert len(got) == 13 and all(r["violations"] == 0 and r["passed"] for r in got)
+
+
+def test_a_batch_replayed_after_its_snapshot_changes_nothing(spark, scratch):
+    path, schema = os.path.join(scratch, "log"), quality_stream.KEY_COUNT_SCHEMA
+    write = common.log_writer(path, quality_stream.summed_counts, schema, 2)
+    batches = [spark.createDataFrame(rows, schema) for rows in ([("a", 1)], [("a", 2), ("b", 1)], [("b", 5)], [("a", 4)])]
+    for number in (0, 1, 1, 2, 3, 3):
+        write(batches[number], number)
+    got = quality_stream.summed_counts(common.read_log(spark, path, schema))
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 7), ("b", 6)]
+
+
+def test_a_failed_refresh_leaves_the_old_target(spark, scratch):
+    target = os.path.join(scratch, "t")
+    files.full_refresh(companies(spark, [company("00000009", "OLD")]), target)
+    broken = companies(spark, [company("00000001", "A")]).withColumn("razao_social", F.raise_error(F.lit("stop")).cast("string"))
+    with pytest.raises(Exception, match="stop"):
+        files.full_refresh(broken, target, allow_empty=True)
+    assert [r["razao_social"] for r in spark.read.parquet(target).collect()] == ["OLD"]

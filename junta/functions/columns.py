@@ -90,21 +90,29 @@ def name_normalize(c1: Column | str) -> Column:
 
 
 def locale_number_parse(c4: Column | str, on_error: str = "zero") -> Column:
-    """'1.234,56' -> 1234.56; blank text -> 0.0. Never NULL, NaN or infinite.
+    """'1.234,56' -> 1234.56; '' -> 0.0. Never NULL, NaN or infinite.
 
     Other text that is no number gives 0.0 too, or with on_error="fail" ends the job with an error that shows it.
     """
     if on_error not in ("zero", "fail"):
         raise ValueError(f"on_error must be 'zero' or 'fail', not {on_error!r}")
-    s = F.translate(_col(c4), ",.", ".")
-    v = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    v = F.when(~is_unreadable_number(c4), _decimal_text(c4).try_cast("double"))
     number = F.when(v.isNotNull() & (F.abs(v) < F.lit(float("inf"))), v)
     if on_error == "fail":
-        filled = F.btrim(_col(c4)) != ""
-        number = number.when(filled, F.raise_error(F.concat(F.lit("share capital is no number: "), _col(c4))).cast("double"))
+        shown = F.concat(F.lit("share capital is no number: "), _col(c4))
+        number = number.when(is_unreadable_number(c4), F.raise_error(shown).cast("double"))
     return number.otherwise(F.lit(0.0))
 
 
+def _decimal_text(c4: Column | str) -> Column:
+    return F.translate(_col(c4), ",.", ".")
+
+
+def is_unreadable_number(c4: Column | str) -> Column:
+    """True for text other than '' that has not the form of a number; white space alone counts as such text."""
+    return F.coalesce((_col(c4) != "") & ~_decimal_text(c4).rlike(DECIMAL_PATTERN), F.lit(False))
+
+
 def code_default_fill(c5: Column | str, default: str = C.SIZE_DEFAULT_CODE) -> Column:
     """Blank size code -> '00'; other codes pass through as written."""
     return F.coalesce(nz(c5), F.lit(default))

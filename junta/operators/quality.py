@@ -108,6 +108,26 @@ def failure_details(results: DataFrame) -> DataFrame:
     return results.agg(F.to_json(F.map_from_entries(failed)).alias("details"))
 
 
+def broken_rules(profile: str = "contract", columns=C.COMPANY_COLUMNS) -> Column:
+    """Names of all row gates and column-contract rules (as `column.rule`) that a row breaks, as array<string>."""
+    rules = row_rules(profile) | {f"{col}.{rule}": broken for col, rule, _, broken in schema_rules(columns)}
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+
+
+def judge_rows(df: DataFrame, profile: str = "contract", key: str = "cnpj_basico") -> DataFrame:
+    """The distinct rows of `df` with `broken_rules`, empty for rows fit to publish.
+
+    Rows that break no rule of their own but share their key with another such row break `dq09_key_unique`.
+    """
+    judged = df.distinct().withColumn("broken_rules", broken_rules(profile))
+    clean = judged.filter(F.size("broken_rules") == 0)
+    shared = clean.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    marked = judged.join(shared, key, "left")
+    clash = (F.size("broken_rules") == 0) & F.col("_n").isNotNull()
+    rules = F.when(clash, F.array(F.lit("dq09_key_unique"))).otherwise(F.col("broken_rules"))
+    return marked.select(*df.columns, rules.alias("broken_rules"))
+
+
 def volume_status(total: Column, lo: int = C.VOLUME_LO, hi: int = C.VOLUME_HI) -> Column:
     return (
         F.when(total == 0, F.lit(C.STATUS_EMPTY))

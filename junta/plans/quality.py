@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from junta import contract as C
 from junta.functions import columns as fx
 from junta.operators import profile, quality
+from junta.session import work_dir
+from junta.sinks import files
 from junta.sources import tables
 
 
@@ -83,6 +85,21 @@ def schema_enforce(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_enforce(_companies(spark, data_dir))
 
 
+def publish_clean(companies: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Write the rows that pass every rule to `base`/published and all others, with the rules they break, to
+    `base`/quarantine; returns both read back. Each distinct row ends in exactly one of them."""
+    judged = files.write_parquet(quality.judge_rows(companies), f"{base}/judged")
+    fit = F.size("broken_rules") == 0
+    quarantine = files.write_parquet(judged.filter(~fit), f"{base}/quarantine")
+    published = files.full_refresh(judged.filter(fit).drop("broken_rules"), f"{base}/published", allow_empty=True)
+    return published, quarantine
+
+
+def gated_company_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that pass every quality rule, published while the others are set aside."""
+    return publish_clean(_companies(spark, data_dir), work_dir(spark, "gated_company_publish"))[0]
+
+
 def load_evaluation(spark: SparkSession, data_dir: str, lo: int = C.VOLUME_LO, hi: int = C.VOLUME_HI) -> DataFrame:
     """One verdict for a finished load: volume, gate score, failed-gate details, status."""
     df = _companies(spark, data_dir)

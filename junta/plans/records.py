@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from junta import contract as C
 from junta.functions import columns as fx
-from junta.operators import dedup, records
+from junta.operators import dedup, diff, records
 from junta.session import work_dir
 from junta.sinks.files import write_parquet
 from junta.sources import tables
@@ -87,6 +87,19 @@ def locale_number_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_fields(spark, data_dir).select("line_id", fx.locale_number_parse("c4").alias("capital_social"))
 
 
+def strict_capital_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted records whose share capital can't be read: a strict load fails on them, the default one loads 0."""
+    unreadable = _accepted(spark, data_dir).filter(fx.is_unreadable_number("c4"))
+    key = fx.key_zero_pad("c0").alias("cnpj_basico")
+    return unreadable.select("line_id", "archive", "member", "record_no", key, F.col("c4").alias("raw_capital"))
+
+
+def extract_record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next release changed, record by record: texts that one key has a different number of times in it."""
+    old, new = tables.registry_lines(spark, data_dir), tables.next_registry_lines(spark, data_dir)
+    return diff.record_diff(records.parse_records(old), records.parse_records(new))
+
+
 def code_default_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seven-field record's size code, '00' when blank, any other code as written."""
     return _with_fields(spark, data_dir).select("line_id", fx.code_default_fill("c5").alias("porte_codigo"))

@@ -24,6 +24,11 @@ def registry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registry_lines")
 
 
+def next_registry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records of the following release, with the columns of registry_lines."""
+    return read_table(spark, data_dir, "next_registry_lines")
+
+
 def registry_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract folder listing: one row per (archive, member_index)."""
     return read_table(spark, data_dir, "registry_members")

@@ -39,8 +39,8 @@ def find_benchmark_passages(
     """Passages that documents share with benchmark items, one row per document, item and alignment.
 
     ``doc_id``, ``item_id``, ``doc_word`` (the document's word that stands at the item's first word; negative if the
-    document begins within the item) and ``similarity``: the best share of equal words in a window of ``window``
-    words of the item around a hit, or in the whole item if it is shorter, at least ``similarity``.
+    document begins within the item) and ``similarity``: the best share of equal words in any window of ``window``
+    words of the item that contains a hit, or in the whole item if it is shorter, at least ``similarity``.
 
     Null and empty texts share nothing, nor do items with fewer words than the shortest mask. ``docs`` needs ``doc_id``
     and ``text``, ``benchmark`` needs ``item_id`` and ``text``; repeated rows of either give the result once.
@@ -59,15 +59,19 @@ def find_benchmark_passages(
     hits = placed.join(known, "seed").groupBy("doc_id").agg(F.collect_set(hit).alias("hits")).checkpoint()
 
     def judged(h: Column) -> Column:
-        length = F.size(h["item_words"])
+        length, width = F.size(h["item_words"]), min(map(len, masks))
         span = F.least(F.lit(window), length)
-        begin = F.greatest(F.lit(0), F.least(h["item_at"] + max(map(len, masks)) // 2 - F.floor(span / 2).cast("int"), length - span))
-        # The document's words at the same places; none where it begins later or ends earlier.
-        first = F.greatest(F.lit(0), begin + h["shift"])
-        beside = F.slice(words, first + 1, F.greatest(F.lit(0), begin + h["shift"] + span - first))
-        own = F.slice(h["item_words"], first - h["shift"] + 1, span)
-        equal = F.size(F.filter(F.arrays_zip(own.alias("x"), beside.alias("y")), lambda p: p["x"] == p["y"]))
-        return F.struct(h["item_id"].alias("item_id"), h["shift"].alias("doc_word"), (equal / span).alias("similarity"))
+        # All windows that contain the hit lie between these words.
+        begin = F.least(h["item_at"], F.greatest(F.lit(0), h["item_at"] + width - span))
+        end = F.least(length, h["item_at"] + span)
+        equal = lambda at: F.when(F.get(h["item_words"], at) == F.get(words, at + h["shift"]), 1).otherwise(0)
+
+        def slide(state: Column, at: Column) -> Column:
+            now = state["now"] + equal(at) - F.when(at - span >= begin, equal(at - span)).otherwise(0)
+            return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"))
+
+        best = F.aggregate(F.sequence(begin, end - 1), F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), slide, lambda state: state["best"])
+        return F.struct(h["item_id"].alias("item_id"), h["shift"].alias("doc_word"), (best / span).alias("similarity"))
 
     found = texts.join(small_side(hits), "doc_id").select("doc_id", F.explode(F.transform("hits", judged)).alias("f")).select("doc_id", "f.*")
     return found.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id", "doc_word").agg(F.max("similarity").alias("similarity"))

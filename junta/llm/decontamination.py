@@ -15,6 +15,8 @@ from junta.session import checkpoint_dir
 MASKS = ("1101101", "1010111")
 # Benchmark hashes up to which they are sent to every task (about 100 MB); more are joined by a shuffle.
 BROADCAST_HASHES = 2_000_000
+# Items with fewer words stand in too many texts by chance: they count only where they are the whole text.
+LEAST_RUN = 5
 
 
 def word_hashes(text: Column | str) -> Column:
@@ -33,6 +35,13 @@ def seeds(words: Column, masks: Sequence[str]) -> Column:
     return F.flatten(F.array_compact(F.array(*[of(i, m) for i, m in enumerate(masks)])))
 
 
+def whole(words: Column, size: int) -> Column:
+    """Like ``seeds``, the hashes of all runs of ``size`` words, or of the text alone if that is too few for a run."""
+    hashed = lambda at: F.struct(F.xxhash64(F.slice(words, at + 1, size)).alias("seed"), at.alias("at"))
+    fits = F.size(words) >= size if size >= LEAST_RUN else F.size(words) == size
+    return F.when(fits, F.transform(F.sequence(F.lit(0), F.size(words) - size), hashed)).otherwise(F.array().cast("array<struct<seed:bigint,at:int>>"))
+
+
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 16, similarity: float = 0.8, masks: Sequence[str] = MASKS
 ) -> DataFrame:
@@ -42,19 +51,24 @@ def find_benchmark_passages(
     document begins within the item) and ``similarity``: the best share of equal words in any window of ``window``
     words of the item that contains a hit, or in the whole item if it is shorter, at least ``similarity``.
 
-    Null and empty texts share nothing, nor do items with fewer words than the shortest mask. ``docs`` needs ``doc_id``
+    Items with fewer words than the shortest mask are found where all their words stand in a row, and those with fewer
+    than LEAST_RUN where they are a document's only words. Null and empty texts share nothing. ``docs`` needs ``doc_id``
     and ``text``, ``benchmark`` needs ``item_id`` and ``text``; repeated rows of either give the result once.
     """
     checkpoint_dir(docs.sparkSession)
     words = F.col("words")
     items = benchmark.select("item_id", word_hashes("text").alias("words")).distinct()
-    item_seeds = items.select("item_id", words.alias("item_words"), F.explode(seeds(words, masks)).alias("s"))
+    short = F.size(words) < min(map(len, masks))
+    all_words = F.when(F.size(words) > 0, F.array(F.struct(F.xxhash64(words).alias("seed"), F.lit(0).alias("at"))))
+    item_seeds = items.select("item_id", words.alias("item_words"), F.explode(F.when(short, all_words).otherwise(seeds(words, masks))).alias("s"))
     known = item_seeds.select("s.seed", "item_id", F.col("s.at").alias("item_at"), "item_words").checkpoint()
     if known.count() <= BROADCAST_HASHES:
         known = F.broadcast(known)
+    sizes = sorted(r.n for r in items.where(short).select(F.size(words).alias("n")).distinct().collect() if r.n)
     # As the one element of a list, the words are made once for a text, not again for each use of them.
     texts = docs.select("doc_id", F.explode(F.array(word_hashes("text"))).alias("words"))
-    placed = texts.select("doc_id", F.explode(seeds(words, masks)).alias("s")).select("doc_id", "s.*")
+    found_by = F.concat(seeds(words, masks), *[whole(words, n) for n in sizes]) if sizes else seeds(words, masks)
+    placed = texts.select("doc_id", F.explode(found_by).alias("s")).select("doc_id", "s.*")
     hit = F.struct("item_id", "item_at", "item_words", (F.col("at") - F.col("item_at")).alias("shift"))
     hits = placed.join(known, "seed").groupBy("doc_id").agg(F.collect_set(hit).alias("hits")).checkpoint()
 

@@ -15,12 +15,18 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_chars: int) -> pa.Table:
-    """Up to ``per_label`` whole texts for each label, on the driver, as a table of ``text`` and ``label``.
+    """Up to ``per_label`` texts for each label, on the driver, as a table of ``text`` and ``label``.
 
-    ``labels`` holds ``doc_id`` and ``label``. The rows are those with the smallest hash of their id, so a rerun
-    takes the same ones. Of those, texts longer than ``max_chars`` are left out, which bounds the sample's size.
+    ``labels`` holds ``doc_id`` and ``label``. Texts of at most ``max_chars`` characters come first; if a label has too
+    few of them, excerpts of that length, from anywhere in its longer texts, make up the number. The smallest hashes of
+    the ids choose the rows and the excerpts' places, so a rerun takes the same ones.
     """
-    first = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.select("doc_id", "label").where("label is not null").withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_label)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.drop("_n")), "doc_id").where(F.length("text").between(1, max_chars))
+    size, spare = F.length("text"), F.length("text") - max_chars
+    sizes = docs.where(size > 0).groupBy("doc_id").agg(F.max(size).alias("size"))
+    known = labels.select("doc_id", "label").where("label is not null").distinct().join(sizes, "doc_id")
+    first = Window.partitionBy("label").orderBy(F.col("size") > max_chars, F.xxhash64("doc_id"), "doc_id")
+    chosen = known.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_label)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").where(size > 0)
+    begin = F.when(spare > 0, F.pmod(F.xxhash64(F.lit("excerpt"), "doc_id"), spare + 1)).otherwise(0).cast("int") + 1
+    texts = texts.withColumn("text", F.substring("text", begin, F.lit(max_chars)))
     return texts.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])

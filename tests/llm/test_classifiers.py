@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
-from junta.llm import crf, language, toxicity
+from junta.llm import crf, language, samples, toxicity
 from junta.llm.words import LETTERS, split_words
 
 
@@ -60,3 +61,12 @@ def test_toxic_words_are_found_with_their_places(spark, odd_docs, no_docs):
     assert toxicity.document_toxicity(odd_docs, labels).where("score is null or predicted = 1 and doc_id < 5").count() == 0
     assert toxicity.without_toxic(odd_docs, labels).columns == odd_docs.columns
     assert toxicity.document_toxicity(no_docs, labels).count() == 0
+
+
+def test_long_texts_are_learned_from_by_excerpts(spark):
+    rows = [(i, "ab" * 10 if i < 20 else "cd " * 400, "short" if i < 10 else "both" if i < 23 else "long") for i in range(40)]
+    docs = spark.createDataFrame([*rows, (90, None, "long"), (91, "", "long")], "doc_id long, text string, label string")
+    got = samples.labelled_sample(docs, docs, 12, 100).to_pylist()
+    assert Counter(r["label"] for r in got) == {"short": 10, "both": 12, "long": 12}
+    assert sum(r["doc_id"] < 20 for r in got) == 20 and all(len(r["text"]) == (20 if r["doc_id"] < 20 else 100) for r in got)
+    assert len({r["text"][:3] for r in got if r["doc_id"] >= 20}) > 1

@@ -20,8 +20,6 @@ WINDOW = 64
 PREFIXES = (1, 2, 3, 4, 5, 6)
 SUFFIXES = (1, 2, 3, 4)
 GRAM = 3
-# Longest part of a word that gives n-grams: a bound on features a word, not on the words read.
-GRAM_SPAN = 24
 
 
 def unique_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +30,7 @@ def unique_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def word_features(words: Words, pick: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of the picked words: all feature numbers in a row, and where each word's begin."""
-    data = np.concatenate((words.data, np.zeros(GRAM_SPAN + 8, np.uint8))).astype(np.uint64)
+    data = np.concatenate((words.data, np.zeros(max(PREFIXES), np.uint8))).astype(np.uint64)
     start, length = words.start[pick], words.length[pick]
     columns, present = [mix(words.hash[pick])], [np.ones(len(pick), bool)]
     head = np.zeros(len(pick), np.uint64)
@@ -47,18 +45,19 @@ def word_features(words: Words, pick: np.ndarray, bits: int) -> tuple[np.ndarray
         if k in SUFFIXES:
             columns.append(mix(tail + np.uint64(k << 44)))
             present.append(length >= k)
-    for k in range(GRAM_SPAN - GRAM + 1):
-        inside = length >= k + GRAM
-        if not inside.any():
-            break
-        gram = np.zeros(len(pick), np.uint64)
-        for j in range(GRAM):
-            gram = gram * STEP + data[start + k + j] + np.uint64(1)
-        columns.append(mix(gram + np.uint64(1 << 50)))
-        present.append(inside)
     keep = np.stack(present, axis=1)
-    features = (np.stack(columns, axis=1)[keep] & np.uint64((1 << bits) - 1)).astype(np.int64)
-    return features, np.concatenate(([0], np.cumsum(keep.sum(axis=1))))
+    fixed, grams = keep.sum(axis=1), np.maximum(length - GRAM + 1, 0)
+    before = np.cumsum(grams) - grams
+    place = np.arange(grams.sum()) + np.repeat(start - before, grams)
+    gram = np.zeros(len(place), np.uint64)
+    for j in range(GRAM):
+        gram = gram * STEP + data[place + j] + np.uint64(1)
+    begin = np.concatenate(([0], np.cumsum(fixed + grams)))
+    # Each word's n-grams follow its other features.
+    features = np.empty(begin[-1], np.uint64)
+    features[np.arange(fixed.sum()) + np.repeat(before, fixed)] = np.stack(columns, axis=1)[keep]
+    features[np.arange(len(place)) + np.repeat(np.cumsum(fixed), grams)] = mix(gram + np.uint64(1 << 50))
+    return (features & np.uint64((1 << bits) - 1)).astype(np.int64), begin
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from junta.llm import crf
 from junta.llm.samples import held_out, labelled_sample
-from junta.llm.words import LETTERS, chunks, split_words
+from junta.llm.words import chunks, letter_words
 
 UNKNOWN = "und"
 SCHEMA = "doc_id long, lang_pred string, score double, words long, lang_words map<string,double>"
@@ -35,7 +35,7 @@ def fit_language(docs: DataFrame, labels: DataFrame, per_language: int = 150, ma
     names = sorted(set(sample["label"].to_pylist()))
     if not names:
         return None
-    words = split_words(sample["text"].combine_chunks(), LETTERS)
+    words = letter_words(sample["text"].combine_chunks())
     number = np.searchsorted(np.array(names), np.array(sample["label"].to_pylist()))
     return LanguageModel(names, crf.fit(words, np.repeat(number, np.diff(words.first)), len(names)))
 
@@ -52,7 +52,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
         names, field = (shared.value.labels, shared.value.field) if shared.value else ([UNKNOWN], None)
         for batch in chunks(batches):
             texts = batch.column("text")
-            words = split_words(texts, LETTERS)
+            words = letter_words(texts)
             count = np.diff(words.first)
             shares = np.zeros((len(count), len(names)))
             if field is not None and len(words.start):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from junta.llm import crf
 from junta.llm.samples import held_out, labelled_sample
-from junta.llm.words import LETTERS, Words, chunks, split_words
+from junta.llm.words import Words, chunks, letter_words
 
 THRESHOLD = 0.5
 SCHEMA = "doc_id long, score double, spans array<struct<start:int,end:int,score:double>>"
@@ -61,7 +61,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1000, max_
     toxic = sample["label"].to_numpy()
     if len(set(toxic.tolist())) < 2:
         return None
-    words = split_words(sample["text"].combine_chunks(), LETTERS)
+    words = letter_words(sample["text"].combine_chunks())
     return crf.fit(words, marked_words(words, toxic), 2)
 
 
@@ -69,14 +69,14 @@ def score_toxicity(docs: DataFrame, model: crf.Crf | None) -> DataFrame:
     """One row per document: the score of its most toxic word, and its toxic spans.
 
     A span is a run of words labelled toxic with at least even odds, by character offsets (end exclusive) and with its
-    highest word's score. Texts without words, null texts, and all texts when there is no model score 0.
+    highest word's score; in scripts without spaces it can take in the next two characters. Texts without words, null texts, and all texts when there is no model score 0.
     Columns other than ``doc_id`` and ``text`` are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            words = split_words(batch.column("text"), LETTERS)
+            words = letter_words(batch.column("text"))
             count = np.diff(words.first)
             scores = np.zeros(len(count))
             chance = shared.value.marginals(words)[:, 1] if shared.value is not None and len(words.start) else np.zeros(len(words.start))
@@ -86,7 +86,8 @@ def score_toxicity(docs: DataFrame, model: crf.Crf | None) -> DataFrame:
             hot = np.flatnonzero(chance >= THRESHOLD)
             text = np.searchsorted(words.first, hot, side="right") - 1
             fresh = np.ones(len(hot), bool)
-            fresh[1:] = (np.diff(hot) > 1) | (np.diff(text) > 0)
+            apart = words.start[hot[1:]] >= words.start[hot[:-1]] + words.length[hot[:-1]]
+            fresh[1:] = (np.diff(hot) > 1) & apart | (np.diff(text) > 0)
             begin = np.flatnonzero(fresh)
             last = np.append(begin[1:], len(hot)) - 1 if len(hot) else begin
             chars = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))

@@ -27,6 +27,13 @@ NOT_SPACE[[32, 9, 10, 11, 12, 13]] = False
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 
+# The first two bytes of characters in scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han,
+# with their punctuation. A word in them has no marked end, so each character begins a piece of up to PIECE characters.
+SPACELESS = np.zeros((256, 256), dtype=bool)
+SPACELESS[0xE0, 0xB8:] = SPACELESS[0xE1, 0x80:0x82] = SPACELESS[0xE1, 0x9E:0xA0] = SPACELESS[0xE3:0xEA] = True
+SPACELESS[0xEF, 0xA4:0xAC] = SPACELESS[0xEF, 0xBC:0xBF] = SPACELESS[0xF0, 0xA0:] = True
+PIECE = 3
+
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,6 +93,36 @@ def split_words(texts: pa.Array, keep: np.ndarray = NOT_SPACE) -> Words:
     return Words(data, start, length, hashes, np.searchsorted(start, offset), offset)
 
 
+def letter_words(texts: pa.Array) -> Words:
+    """Cut texts into runs of letters, and scripts without spaces into overlapping pieces, one from each character."""
+    words = split_words(texts, LETTERS)
+    data = words.data
+    at = np.flatnonzero(data >= 0xE0)
+    at = at[SPACELESS[data[at], data[at + 1]]]
+    if not len(at):
+        return words
+    end = at + np.where(data[at] >= 0xF0, 4, 3)
+    others = data.copy()
+    for k in range(4):
+        others[(at + k)[at + k < end]] = 32
+    offsets = pa.py_buffer(np.ascontiguousarray(words.offset, np.int64))
+    rest = split_words(pa.LargeStringArray.from_buffers(len(texts), offsets, pa.py_buffer(others)), LETTERS)
+    text = np.searchsorted(words.offset, at, side="right")
+    last = np.arange(len(at))
+    for _ in range(PIECE - 1):
+        after = np.minimum(last + 1, len(at) - 1)
+        last = np.where((at[after] == end[last]) & (text[after] == text), after, last)
+    length = end[last] - at
+    padded, power, values = np.append(data, np.zeros(4 * PIECE, np.uint8)), powers(4 * PIECE), np.zeros(len(at), np.uint64)
+    for k in range(4 * PIECE):
+        values += np.where(length > k, BYTE_KEYS[padded[at + k]] * power[k], np.uint64(0))
+    start = np.concatenate((rest.start, at))
+    order = np.argsort(start)
+    start = start[order]
+    hashes = np.concatenate((rest.hash, mix(values + length.astype(np.uint64))))[order]
+    return Words(data, start, np.concatenate((rest.length, length))[order], hashes, np.searchsorted(start, words.offset), words.offset)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Slice batches so that the texts of each slice hold about CHUNK_BYTES; one longer text is a slice of its own."""
     for batch in batches:

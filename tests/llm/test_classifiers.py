@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from junta.llm import crf, language, samples, toxicity
-from junta.llm.words import LETTERS, split_words
+from junta.llm.words import letter_words, split_words
 
 
 def test_marginals_equal_a_sum_over_all_label_sequences():
@@ -70,3 +70,28 @@ def test_long_texts_are_learned_from_by_excerpts(spark):
     assert Counter(r["label"] for r in got) == {"short": 10, "both": 12, "long": 12}
     assert sum(r["doc_id"] < 20 for r in got) == 20 and all(len(r["text"]) == (20 if r["doc_id"] < 20 else 100) for r in got)
     assert len({r["text"][:3] for r in got if r["doc_id"] >= 20}) > 1
+
+
+def test_scripts_without_spaces_are_cut_into_pieces():
+    words = letter_words(pa.array(["Ab中文字、c d", None, "ไท", "中"]))
+    got = [[bytes(words.data[s : s + n]).decode() for s, n in zip(words.start[a:b], words.length[a:b])] for a, b in zip(words.first, words.first[1:])]
+    assert got == [["ab", "中文字", "文字、", "字、", "、", "c", "d"], [], ["ไท", "ท"], ["中"]]
+    assert words.hash[8] != words.hash[3] and words.hash[-1] == letter_words(pa.array(["x中"])).hash[1]
+
+
+def test_n_grams_are_taken_from_whole_words():
+    words = letter_words(pa.array(["a" * 40 + "xyz" + "b" * 10, "a" * 40 + "zyx" + "b" * 10]))
+    features, begin = crf.word_features(words, np.arange(2), 40)
+    assert len(set(features[: begin[1]]) ^ set(features[begin[1] :])) == 2 * 6  # the word itself and five n-grams of each
+
+
+def test_toxic_words_are_found_late_in_a_text_without_spaces(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(600):
+        text = "".join(chr(rng.randrange(0x4E00, 0x4E80)) for _ in range(60))
+        rows.append((i, text[:45] + "龘靐" * (i % 3 == 0) + text[45:], int(i % 3 == 0)))  # a made-up slur
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.document_toxicity(docs, docs.select("doc_id", "toxic")).join(docs, "doc_id").where("held_out").toPandas()
+    assert len(got) > 50 and (got.predicted == got.toxic).mean() > 0.99
+    assert all(any(s.start <= 45 and 47 <= s.end <= 49 for s in r.spans) for r in got[got.toxic == 1].itertuples())

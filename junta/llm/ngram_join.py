@@ -153,8 +153,38 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return with_sets.select("a", "b", "x", "y").mapInArrow(check, "a long, b long").checkpoint()
 
 
+def numbered(docs: DataFrame) -> DataFrame | None:
+    """If ids repeat or are null: each different ``doc_id`` and ``text`` with a number of its own, ``node``, and ``rows``."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return None
+    checkpoint_dir(docs.sparkSession)
+    return docs.groupBy("doc_id", "text").agg(F.count(F.lit(1)).alias("rows")).withColumn("node", F.monotonically_increasing_id()).checkpoint()
+
+
+def node_groups(nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """``nodes`` without their texts, with ``n_shingles``, ``group`` and the group's ``first`` node: smallest id, null last."""
+    found = groups_of_unique(nodes.select(F.col("node").alias("doc_id"), "text"), width, percent)
+    found = found.select(F.col("doc_id").alias("node"), "n_shingles", F.col("component_id").alias("group"))
+    placed = nodes.select("node", "doc_id", "rows", F.xxhash64("text").alias("text_hash")).join(found, "node")
+    first = placed.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first"))
+    return placed.join(first, "group")
+
+
 def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+
+    Rows that share an id are compared each by its own text. A row without an id is compared too; ``component_id`` is
+    null only where no row of the group has an id.
+    """
+    nodes = numbered(docs)
+    if nodes is None:
+        return groups_of_unique(docs, width, percent)
+    each = node_groups(nodes, width, percent).withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+    return each.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def groups_of_unique(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``similar_groups`` of documents that each have an id of their own.
 
     Two documents link if the distinct word n-grams they share are at least ``percent`` per cent of all that either
     has. Words are cut at white space and compare without regard to the case of A-Z. A text with fewer than ``width``
@@ -210,6 +240,13 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
 
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that are similar to one with a smaller id, directly or through others."""
-    extra = similar_groups(docs, width, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_extra"))
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    """The documents without those that are similar to one with a smaller id, directly or through others.
+
+    Of rows with the same id and text one stays, and of similar rows that share an id too.
+    """
+    nodes = numbered(docs)
+    if nodes is None:
+        extra = groups_of_unique(docs, width, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_extra"))
+        return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    kept = node_groups(nodes, width, percent).where("node = first.node").select(F.col("doc_id").alias("_kept"), F.col("text_hash").alias("_hash"))
+    return docs.dropDuplicates(["doc_id", "text"]).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")

@@ -28,11 +28,58 @@ def longest_rise(places: Sequence[int]) -> list[int]:
     return out[::-1]
 
 
+def growth(old: Sequence[int], new: Sequence[int]) -> Iterator[int]:
+    """For each beginning of ``new``, the places in ``old`` (bits) where its longest common subsequence doesn't grow."""
+    places: dict[int, int] = {}
+    for i, line in enumerate(old):
+        places[line] = places.get(line, 0) | 1 << i
+    every = (1 << len(old)) - 1
+    now = every
+    for line in new:
+        hit = now & places.get(line, 0)
+        now = (now + hit | now - hit) & every
+        yield now
+
+
+def common_lengths(old: Sequence[int], new: Sequence[int]) -> np.ndarray:
+    """Length of the longest common subsequence of ``new`` and each beginning of ``old``."""
+    for now in growth(old, new):
+        pass
+    bits = np.unpackbits(np.frombuffer(now.to_bytes(len(old) // 8 + 1, "little"), np.uint8), bitorder="little")[: len(old)]
+    return np.concatenate(([0], np.cumsum(1 - bits.astype(np.int64))))
+
+
+def longest_common(old: Sequence[int], new: Sequence[int], bits: int = 1 << 28) -> list[tuple[int, int]]:
+    """Pairs of places of a longest common subsequence. Long inputs are halved until their table fits in ``bits``."""
+    found, parts = [], [(0, len(old), 0, len(new))]
+    while parts:
+        a, b, c, d = parts.pop()
+        if a == b or c == d:
+            continue
+        if (b - a) * (d - c) > bits and d - c > 1:
+            half = (c + d) // 2
+            cut = a + int((common_lengths(old[a:b], new[c:half]) + common_lengths(old[a:b][::-1], new[half:d][::-1])[::-1]).argmax())
+            parts += [(a, cut, c, half), (cut, b, half, d)]
+            continue
+        table = list(growth(old[a:b], new[c:d]))
+        i, j = b - a, d - c
+        while i and j:
+            if table[j - 1] >> (i - 1) & 1:
+                i -= 1
+            elif j > 1 and not table[j - 2] >> (i - 1) & 1:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                found.append((a + i, c + j))
+    return sorted(found)
+
+
 def patience(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int]]:
     """Pairs of aligned equal lines, ascending, by patience diff.
 
     Equal lines at both ends are aligned first. Lines that occur once on either side, in the longest common order,
-    then cut the rest into stretches that are aligned in the same way.
+    then cut the rest into stretches that are aligned in the same way. A stretch without such lines is aligned by a
+    longest common subsequence of its lines that aren't blank (None).
     """
     found, open_parts = [], [(0, len(old), 0, len(new))]
     while open_parts:
@@ -49,7 +96,12 @@ def patience(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int]]:
         at = {line: i for i, line in enumerate(old[a:b], a) if line in once}
         shared = [(at[line], j) for j, line in enumerate(new[c:d], c) if line in once]
         anchors = [shared[k] for k in longest_rise([i for i, _ in shared])]
-        for (i, j), (k, m) in zip([(a - 1, c - 1), *anchors], [*anchors, (b, d)]) if anchors else ():
+        if not anchors:
+            both = set(old[a:b]) & set(new[c:d]) - {None}
+            left, right = [i for i in range(a, b) if old[i] in both], [j for j in range(c, d) if new[j] in both]
+            found.extend((left[i], right[j]) for i, j in longest_common([old[i] for i in left], [new[j] for j in right]))
+            continue
+        for (i, j), (k, m) in zip([(a - 1, c - 1), *anchors], [*anchors, (b, d)]):
             open_parts.append((i + 1, k, j + 1, m))
         found.extend(anchors)
     return sorted(found)

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from junta.llm import decontamination, language, line_dedup, mixing, ngram_join, passages, token_files, toxicity, url_filter, vector_search
+from junta.llm import decontamination, language, line_dedup, mixing, ngram_join, passages, token_counts, token_files, toxicity, url_filter, vector_search
+from junta.session import work_dir
 from junta.sources.tables import read_table
 
 URL_RULES = ("allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/")
 TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT = 1
+# Tokens that a document of usual length has at most.
+TOKEN_LIMIT = 2048
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +69,10 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document stands in the corpus's token files, with a checksum of its ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return token_files.encode_documents(spark, read_table(spark, data_dir, "documents"), path, END_OF_TEXT)
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over the limit. ``cache``: see ``count_tokens``; new if not given."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), path, cache or work_dir(spark, "token-counts"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

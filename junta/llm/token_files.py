@@ -10,7 +10,6 @@ ends the file, in the layout of zstandard's seekable format, so that plain zstan
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import uuid
@@ -26,84 +25,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from junta.llm.word_tokens import encoder, read_definition
 from junta.llm.words import chunks
 from junta.session import work_dir
 
 SKIPPABLE, SEEKABLE, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 FRAME_IDS = 1 << 17
-# Words whose ids a worker remembers.
-REMEMBERED = 600_000
+# Stands for a missing document id.
+NO_ID = -(1 << 63)
 FILES = "part int, file string, documents long, tokens long"
 TOKENS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, asking it only once for a word.
-
-    Such a tokenizer never joins what white space parts, so a text's ids are those of its words in a row. A word
-    that is letters, perhaps with punctuation after them, is encoded among others of its kind: each part ends with a
-    token that carries the vocabulary's word-end mark. Other words are encoded one by one.
-    """
-
-    PLAIN = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.tokenizer = Tokenizer.from_str(definition)
-        mark = json.loads(definition)["model"].get("end_of_word_suffix")
-        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.ends = np.array([bool(mark) and (self.tokenizer.id_to_token(i) or "").endswith(mark) for i in range(size)])
-        self.by_word = bool(mark)
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def ask(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: set[str]) -> None:
-        split, others = {}, []
-        for word in words:
-            found = self.PLAIN.fullmatch(word)
-            split.update({word: found.groups()}) if found else others.append(word)
-        fresh = list({part for pair in split.values() for part in pair} - self.parts.keys())
-        for low in range(0, len(fresh), 4096):
-            some = fresh[low : low + 4096]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == len(some):
-                data, cuts = ids.tobytes(), [0, *(ends * 4).tolist()]
-                self.parts.update((part, data[a:b]) for part, a, b in zip(some, cuts, cuts[1:]))
-            else:
-                self.parts.update(zip(some, self.ask(some)))
-        parts = self.parts
-        self.words.update((word, parts[a] + parts[b]) for word, (a, b) in split.items())
-        self.words.update(zip(others, self.ask(others)))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
-        if not self.by_word:
-            return self.ask([text or "" for text in texts])
-        # Python also splits at the separators 28 to 31, which to the tokenizer are not white space.
-        split = [None if text and re.search("[\x1c-\x1f]", text) else (text or "").split() for text in texts]
-        if len(self.words) > REMEMBERED:
-            self.words, self.parts = {}, {"": b""}
-        self.learn(set().union(*(x for x in split if x)) - self.words.keys())
-        get = self.words.__getitem__
-        return [self.ask([texts[i]])[0] if words is None else b"".join(map(get, words)) for i, words in enumerate(split)]
-
-
-_encoders: dict[int, WordEncoder] = {}
-
-
-def encoder(definition: str) -> WordEncoder:
-    """This worker's encoder for a tokenizer definition, kept from task to task."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(definition)
-    return _encoders[key]
-
-
 class TokenFileWriter:
     """Writes documents in the order given. ``wide`` stores ids in 32 bits, else in 16."""
 
@@ -123,8 +56,8 @@ class TokenFileWriter:
             self.frame(np.frombuffer(b"".join(self.waiting), "<u4").astype(self.type).tobytes())
             self.waiting, self.held = [], 0
 
-    def add(self, doc_id: int, ids: bytes) -> None:
-        self.ids.append(doc_id)
+    def add(self, doc_id: int | None, ids: bytes) -> None:
+        self.ids.append(NO_ID if doc_id is None else doc_id)
         self.lengths.append(len(ids) // 4)
         self.waiting.append(ids)
         self.held += len(ids) // 4
@@ -189,12 +122,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ``tokenizer``: path of a definition for the tokenizers library. ``folder``: a new folder that all executors reach.
     ``files``: how many at most (default: the session's shuffle partitions). A task writes under a name of its own and
     the list, written last, names the files of the attempts that counted, so lost or repeated tasks leave no trace in
-    what is read. Null texts are empty. Rows that share an id follow each other, ordered by a hash of the text.
+    what is read. Null texts are empty. Rows that share an id follow each other, ordered by a hash of the text; rows
+    without an id come first.
     """
     spark = docs.sparkSession
-    definition = open(tokenizer, encoding="utf-8").read()
+    definition = read_definition(tokenizer)
     shared = spark.sparkContext.broadcast(definition)
-    wide = Tokenizer.from_str(definition).get_vocab_size(with_added_tokens=True) > 1 << 16 or end_id >= 1 << 16
+    wide = Tokenizer.from_str(definition.decode()).get_vocab_size(with_added_tokens=True) > 1 << 16 or end_id >= 1 << 16
     end = np.array([end_id], "<u4").tobytes()
     target = uri(folder)
 
@@ -208,8 +142,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 store.create_dir(os.path.dirname(path), recursive=True)
                 out = store.open_output_stream(path, compression=None)
                 writer = TokenFileWriter(out, wide)
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), code.encode(batch.column("text").to_pylist())):
-                writer.add(doc_id, ids + end)
+            ids, begin = code.encode(batch.column("text"))
+            for doc_id, low, high in zip(batch.column("doc_id").to_pylist(), begin, begin[1:]):
+                writer.add(doc_id, ids[low:high].astype("<u4").tobytes() + end)
         if writer is not None:
             writer.close()
             out.close()
@@ -235,7 +170,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
             with store.open_input_file(path) as source:
                 file = TokenFileReader(source)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": file.doc_ids, "start": file.starts[:-1] + row["start"], "n_tokens": file.lengths,
+                    "doc_id": pa.array(file.doc_ids, mask=file.doc_ids == NO_ID), "start": file.starts[:-1] + row["start"], "n_tokens": file.lengths,
                     "ids_crc32": np.array([zlib.crc32(file.document(i).tobytes()) for i in range(len(file.doc_ids))], np.int64),
                 })
 

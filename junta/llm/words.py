@@ -66,16 +66,27 @@ class Words:
     offset: np.ndarray  # first byte of each text, one more entry than texts
 
 
-def split_words(texts: pa.Array, keep: np.ndarray = NOT_SPACE) -> Words:
-    """Cut texts into runs of the bytes that ``keep`` marks. A null text has no words."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and each text's first byte with one more entry for the end."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offset = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    size = int(offset[-1] - offset[0])
-    raw = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offset[0] : offset[-1]] if size else np.zeros(0, np.uint8)
-    offset = offset - offset[0]
-    data, inside = LOWER[raw], keep[raw]
+    raw = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offset[0] : offset[-1]] if offset[-1] > offset[0] else np.zeros(0, np.uint8)
+    return raw, offset - offset[0]
+
+
+def split_words(texts: pa.Array, keep: np.ndarray = NOT_SPACE) -> Words:
+    """Cut texts into runs of the bytes that ``keep`` marks. A null text has no words."""
+    raw, offset = text_bytes(texts)
+    return cut_words(LOWER[raw], keep[raw], offset)
+
+
+def cut_words(data: np.ndarray, inside: np.ndarray, offset: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """The runs of bytes of ``data`` that ``inside`` marks; a word also ends before the bytes that ``cuts`` marks."""
+    size = len(data)
     edge = np.zeros(size + 1, dtype=bool)
     edge[offset] = True
+    if cuts is not None:
+        edge[:-1] |= cuts
     before = np.concatenate(([False], inside))
     begins = inside & (~before[:-1] | edge[:-1])
     start = np.flatnonzero(begins)

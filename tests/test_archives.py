@@ -8,7 +8,7 @@ import zipfile
 import pytest
 from extracts import line_rows, write_extract
 
-from junta.sources import archives
+from junta.sources import archives, delimited
 
 
 def test_scan_matches_the_records_written(spark, scratch):
@@ -61,7 +61,7 @@ def test_plain_files_are_numbered_like_members(spark, scratch):
         fh.write(b'"1";"x\ny"\n\n"2";"z"')
     with open(os.path.join(folder, "a.txt"), "wb") as fh:
         fh.write(b"ignored\n")
-    got = [tuple(r) for r in archives.read_plain_records(spark, folder).orderBy("record_no").collect()]
+    got = [tuple(r) for r in delimited.read_plain_records(spark, folder).orderBy("record_no").collect()]
     assert got == [("b.csv", "b.csv", 0, 0, bytearray(b'"1";"x\ny"')), ("b.csv", "b.csv", 0, 2, bytearray(b'"2";"z"'))]
 
 

@@ -14,7 +14,6 @@ from junta import contract as C
 from junta.operators import ranking
 
 
-
 def attempts(runs: DataFrame) -> DataFrame:
     """One row per attempt. Rows with equal run_id are exact copies, so run_id decides."""
     return runs.dropDuplicates(["run_id"])
@@ -32,13 +31,17 @@ def composite_score(seconds: Column, ram_mb: Column, storage_mb: Column) -> Colu
     return F.round(raw, 6)
 
 
-def report_map(report: Column) -> Column:
-    """The gate report as map<string,string>; NULL when missing or not one whole JSON object.
+# A report is read as the first element of a list that this object ends. Whatever follows the report's own object, be it a
+# bracket that closes the list early, then leaves another number of elements or breaks the list.
+LAST_ELEMENT = '{"end of report": ""}'
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    Read as the only element of a list, since the parser ignores text after a value that stands alone.
-    """
-    objects = F.from_json(F.concat(F.lit("["), report, F.lit("]")), "array<map<string,string>>")
-    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+
+def report_map(report: Column) -> Column:
+    """The gate report as map<string,string>; NULL when missing or not one whole, valid JSON object."""
+    listed = F.concat(F.lit("["), report, F.lit(f",{LAST_ELEMENT}]"))
+    objects = F.from_json(listed, "array<map<string,string>>", STRICT_JSON)
+    return F.when(F.size(objects) == 2, F.get(objects, F.lit(0)))
 
 
 def run_status(lo: int = C.VOLUME_LO, hi: int = C.VOLUME_HI) -> Column:

@@ -36,12 +36,17 @@ def full_refresh(df: DataFrame, path: str, allow_empty: bool = False) -> DataFra
     """
     if not allow_empty and df.isEmpty():
         raise EmptyLoadError(f"refusing to replace {path} with an empty load")
-    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
-    df.write.parquet(f"{path}.new-{run}")
-    swap_in(df.sparkSession, f"{path}.new-{run}", path, f"{path}.before-{run}")
+    replace_folder(df.sparkSession, path, df.write.parquet)
     return df.sparkSession.read.parquet(path)
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let `write` fill a new folder beside `path`, and put it in its place once it is complete."""
+    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    write(f"{path}.new-{run}")
+    swap_in(spark, f"{path}.new-{run}", path, f"{path}.before-{run}")
+
+
 def swap_in(spark: SparkSession, new: str, path: str, before: str) -> None:
     """Rename `path`, if there is one, to `before`, and `new` to `path`."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -96,9 +101,11 @@ def write_delimited(df: DataFrame, path: str) -> None:
     """Write UTF-8 ';'-delimited text files, replacing the folder whole.
 
     The lines are built with column expressions and written with the text
-    writer; a quoted field may hold line breaks, which the reader accepts.
+    writer; a quoted field may hold line breaks, which the reader accepts. As in
+    full_refresh, a failed write leaves the old files readable, and the replaced
+    ones stay beside the folder as `<path>.before-<id>`.
     """
-    to_delimited_lines(df).write.mode("overwrite").option("lineSep", "\n").text(path)
+    replace_folder(df.sparkSession, path, to_delimited_lines(df).write.option("lineSep", "\n").text)
 
 
 def read_delimited(spark, path: str, schema: T.StructType = C.COMPANY_SCHEMA) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from junta import contract as C
@@ -137,3 +138,14 @@ def test_run_status_takes_the_first_failed_check(spark):
         6: "ERRO_POUCOS_REGISTROS", 7: "ERRO_REGISTROS_DEMAIS", 8: "ERRO_DATA_QUALITY", 9: "ERRO_DATA_QUALITY",
         10: "CLASSIFICADO",
     }
+
+
+@pytest.mark.parametrize("report, valid", [
+    ('{"dq01": 0, "dq02": 0}', True), (' {"dq01": 0}\n', True), ("{}", True), ('{"a\\"]": 0}', True),
+    ("{'dq01': 0}", False), ('{"dq01": \'0\'}', False), ('{"dq01": 0}]', False), ('{"dq01": 0}] more', False), ('{"dq01": 0} more', False),
+    ('{"dq01": 0},{"dq02": 0}', False), ('{"dq01": 0', False), ('{"dq01": NaN}', False), ('{dq01: 0}', False), ('[{"dq01": 0}]', False),
+    ('{"dq01": 0},', False), ("null", False), ("0", False), ("", False), (None, False),
+])
+def test_only_whole_json_objects_are_reports(spark, report, valid):
+    found = spark.createDataFrame([(report,)], "report string").select(runs.report_map(F.col("report")).isNotNull().alias("valid")).first()
+    assert found.valid == valid

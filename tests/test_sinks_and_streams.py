@@ -42,6 +42,17 @@ def test_delimited_round_trip_keeps_null_empty_quotes_and_spaces(spark, scratch)
     assert sorted(rows_of_spark(back)[1], key=str) == sorted(rows_of_spark(df)[1], key=str)
 
 
+def test_a_failed_text_write_leaves_the_old_files_readable(spark, scratch):
+    target = os.path.join(scratch, "out")
+    write = files.delimited_target(target)
+    write(companies(spark, [company("00000001", "OLD")]))
+    failing = companies(spark, [company("00000002", "NEW")]).withColumn("razao_social", F.raise_error(F.col("razao_social")).cast("string"))
+    with pytest.raises(Exception, match="NEW"):
+        write(failing)
+    assert [r.razao_social for r in files.read_delimited(spark, target).collect()] == ["OLD"]
+    assert [r.razao_social for r in write(companies(spark, [company("00000003", "NEXT")])).collect()] == ["NEXT"]
+
+
 def test_full_refresh_replaces_whole_and_is_idempotent(spark, scratch):
     target = os.path.join(scratch, "t")
     files.full_refresh(companies(spark, [company("00000009", "OLD")]), target)

@@ -6,15 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from junta.llm.components import components, small_side
 from junta.llm.words import chunks, mix, shingles, split_words
 from junta.session import checkpoint_dir
 
-# Hashes counted in one group, and 64-bit words of a set's parity sketch.
-GROUP_HASHES, SKETCH = 2_000_000, 4
+# Hashes counted in one group, and 64-bit words of a set's short parity sketch and, at least, of its long one.
+GROUP_HASHES, SKETCH, LONG_SKETCH = 2_000_000, 4, 16
 # An n-gram is common if a chunk of texts has it in this share of its texts, in a tenth of all chunks. There are at
 # most as many as ten times the n-grams of fifty texts, however many texts there are.
 COMMON_SHARE, COMMON_CHUNKS = 0.02, 0.1
@@ -30,30 +30,46 @@ def gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[fresh], np.searchsorted(text[fresh], np.arange(len(texts) + 1))
 
 
+def parities(grams: np.ndarray, n: np.ndarray, size: np.ndarray) -> pa.Array:
+    """A sketch of each set: ``size`` 64-bit words whose bits are the parities of the n-grams that fall to them.
+
+    Two sketches of one size differ in no more bits than the sets have different n-grams.
+    """
+    ends = np.cumsum(size)
+    spot = np.repeat(64 * (ends - size), n) + (mix(grams + np.uint64(1)) % np.repeat(64 * size, n).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(spot, minlength=64 * int(size.sum())) % 2
+    return pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64))
+
+
+def different_bits(x: Column, y: Column) -> Column:
+    """In how many bits two long sketches differ, 0 where one is over twice as long. The longer one's halves are laid on each other."""
+    size = F.least(F.size(x), F.size(y))
+    folded = lambda s: F.when(F.size(s) > size, F.zip_with(F.slice(s, F.lit(1), size), F.slice(s, size + 1, size), lambda a, b: a.bitwiseXOR(b))).otherwise(s)
+    bits = F.aggregate(F.zip_with(folded(x), folded(y), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    return F.when(F.greatest(F.size(x), F.size(y)) <= 2 * size, bits).otherwise(0)
+
+
 def set_keys(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n`` (distinct n-grams), ``key`` (equal for equal sets) and ``sketch`` of each text.
+    """``doc_id``, ``n`` (distinct n-grams), ``key`` (equal for equal sets), ``sketch`` and ``long_sketch`` of each text.
 
-    A bit of the sketch is the parity of the n-grams that fall to it, so two sketches differ in no more bits than the
-    sets have different n-grams. ``often`` holds, once for a chunk of texts, the n-grams that many of them have.
+    The long sketch has more bits than the set has n-grams, so that most of the differences show in it. ``often`` holds,
+    once for a chunk of texts, the n-grams that many of them have.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             grams, first = gram_sets(batch.column("text"), width)
             n = np.diff(first)
             total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams))))
-            bits = 64 * SKETCH
-            spot = np.repeat(np.arange(len(n)), n) * bits + (mix(grams + np.uint64(1)) % np.uint64(bits)).astype(np.int64)
-            odd = np.bincount(spot, minlength=len(n) * bits) % 2
-            sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            long = np.maximum(LONG_SKETCH, 1 << np.ceil(np.log2(np.maximum(n, 1) / 32)).astype(np.int64).clip(0))
             found, seen = np.unique(grams, return_counts=True)
             often = found[seen >= max(8, COMMON_SHARE * len(n))].view(np.int64)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n": n, "key": (total[first[1:]] - total[first[:-1]]).view(np.int64),
-                "sketch": pa.ListArray.from_arrays(np.arange(0, len(n) * SKETCH + 1, SKETCH).astype(np.int32), sketch),
+                "sketch": parities(grams, n, np.full(len(n), SKETCH)), "long_sketch": parities(grams, n, long),
                 "often": pa.array([often.tolist()] + [None] * (len(n) - 1), pa.list_(pa.int64())),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, n long, key long, sketch array<long>, often array<long>")
+    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, n long, key long, sketch array<long>, long_sketch array<long>, often array<long>")
 
 
 def planes(numbers: np.ndarray) -> bytes:
@@ -198,7 +214,7 @@ def groups_of_unique(docs: DataFrame, width: int, percent: int) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     keys = set_keys(docs, width).checkpoint()
     classes = keys.where("n > 0").groupBy("n", "key").agg(F.min("doc_id").alias("class"), F.count(F.lit(1)).alias("copies"))
-    member = keys.join(classes.where("copies > 1").drop("copies"), ["n", "key"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class"), "sketch").checkpoint()
+    member = keys.join(classes.where("copies > 1").drop("copies"), ["n", "key"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class"), "sketch", "long_sketch").checkpoint()
     copies = member.where("doc_id <> class").select(F.col("doc_id").alias("_copy"))
     texts = docs.select("doc_id", "text").join(small_side(copies), F.col("doc_id") == F.col("_copy"), "left_anti")
     total, parts = member.agg(F.sum("n")).first()[0] or 0, keys.where("often is not null").count()
@@ -229,9 +245,11 @@ def groups_of_unique(docs: DataFrame, width: int, percent: int) -> DataFrame:
     grouped = grams.join(small_side(found), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     sizes = grouped.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("docs"))
     mixed = sizes.groupBy("gram").agg(F.max(F.struct("docs", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
-    open_grams = grouped.join(mixed, "gram").checkpoint()
+    long_sketches = member.select(F.col("doc_id").alias("doc"), "long_sketch")
+    open_grams = grouped.join(mixed, "gram").join(long_sketches, "doc").checkpoint()
     across = open_grams.where("component <> largest").alias("x").join(open_grams.alias("y"), "gram")
-    across = across.where((F.col("x.component") != F.col("y.component")) & near("x", "y"))
+    few_differ = (100 + percent) * different_bits(F.col("x.long_sketch"), F.col("y.long_sketch")) <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+    across = across.where((F.col("x.component") != F.col("y.component")) & near("x", "y") & few_differ)
     rest = distinct_pairs(across).join(first, ["a", "b"], "left_anti")
     final = components(links.union(verified(rest, texts, width, percent)))
 

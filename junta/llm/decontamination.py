@@ -13,7 +13,7 @@ from junta.session import checkpoint_dir
 # Word positions that count (1) and that are ignored (0). Whichever three of sixteen words in a row are exchanged, one
 # of these masks still fits somewhere.
 MASKS = ("1101101", "1010111")
-# Benchmark hashes up to which they are sent to every task (about 100 MB); more are joined by a shuffle.
+# Hashes of the benchmark's seeds, or of its words, that are sent to every task (about 100 MB); more are joined by a shuffle.
 BROADCAST_HASHES = 2_000_000
 # Items with fewer words stand in too many texts by chance: they count only where they are the whole text.
 LEAST_RUN = 5
@@ -49,7 +49,7 @@ def find_benchmark_passages(
 
     ``doc_id``, ``item_id``, ``doc_word`` (the document's word that stands at the item's first word; negative if the
     document begins within the item) and ``similarity``: the best share of equal words in any window of ``window``
-    words of the item that contains a hit, or in the whole item if it is shorter, at least ``similarity``.
+    words of the item from its first hit to its last, or in the whole item if it is shorter, at least ``similarity``.
 
     Items with fewer words than the shortest mask are found where all their words stand in a row, and those with fewer
     than LEAST_RUN where they are a document's only words. Null and empty texts share nothing. ``docs`` needs ``doc_id``
@@ -57,38 +57,36 @@ def find_benchmark_passages(
     """
     checkpoint_dir(docs.sparkSession)
     words = F.col("words")
-    items = benchmark.select("item_id", word_hashes("text").alias("words")).distinct()
+    items = benchmark.select("item_id", word_hashes("text").alias("words")).distinct().checkpoint()
     short = F.size(words) < min(map(len, masks))
     all_words = F.when(F.size(words) > 0, F.array(F.struct(F.xxhash64(words).alias("seed"), F.lit(0).alias("at"))))
-    item_seeds = items.select("item_id", words.alias("item_words"), F.explode(F.when(short, all_words).otherwise(seeds(words, masks))).alias("s"))
-    known = item_seeds.select("s.seed", "item_id", F.col("s.at").alias("item_at"), "item_words").checkpoint()
-    if known.count() <= BROADCAST_HASHES:
-        known = F.broadcast(known)
+    item_seeds = items.select("item_id", F.explode(F.when(short, all_words).otherwise(seeds(words, masks))).alias("s"))
+    known = item_seeds.select("s.seed", "item_id", F.col("s.at").alias("item_at")).checkpoint()
     sizes = sorted(r.n for r in items.where(short).select(F.size(words).alias("n")).distinct().collect() if r.n)
     # As the one element of a list, the words are made once for a text, not again for each use of them.
     texts = docs.select("doc_id", F.explode(F.array(word_hashes("text"))).alias("words"))
     found_by = F.concat(seeds(words, masks), *[whole(words, n) for n in sizes]) if sizes else seeds(words, masks)
     placed = texts.select("doc_id", F.explode(found_by).alias("s")).select("doc_id", "s.*")
-    hit = F.struct("item_id", "item_at", "item_words", (F.col("at") - F.col("item_at")).alias("shift"))
-    hits = placed.join(known, "seed").groupBy("doc_id").agg(F.collect_set(hit).alias("hits")).checkpoint()
-
-    def judged(h: Column) -> Column:
-        length, width = F.size(h["item_words"]), min(map(len, masks))
-        span = F.least(F.lit(window), length)
-        # All windows that contain the hit lie between these words.
-        begin = F.least(h["item_at"], F.greatest(F.lit(0), h["item_at"] + width - span))
-        end = F.least(length, h["item_at"] + span)
-        equal = lambda at: F.when(F.get(h["item_words"], at) == F.get(words, at + h["shift"]), 1).otherwise(0)
-
-        def slide(state: Column, at: Column) -> Column:
-            now = state["now"] + equal(at) - F.when(at - span >= begin, equal(at - span)).otherwise(0)
-            return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"))
-
-        best = F.aggregate(F.sequence(begin, end - 1), F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), slide, lambda state: state["best"])
-        return F.struct(h["item_id"].alias("item_id"), h["shift"].alias("doc_word"), (best / span).alias("similarity"))
-
-    found = texts.join(small_side(hits), "doc_id").select("doc_id", F.explode(F.transform("hits", judged)).alias("f")).select("doc_id", "f.*")
-    return found.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id", "doc_word").agg(F.max("similarity").alias("similarity"))
+    hits = placed.join(small_side(known, BROADCAST_HASHES), "seed").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_word"))
+    hits = hits.agg(F.min("item_at").alias("first"), F.max("item_at").alias("last")).checkpoint()
+
+    item, shift, width = F.col("item_words"), F.col("doc_word"), min(map(len, masks))
+    span = F.least(F.lit(window), F.size(item))
+    # All windows that contain a hit lie between these words.
+    begin = F.least("first", F.greatest(F.lit(0), F.col("first") + width - span))
+    end = F.least(F.size(item), F.col("last") + span)
+    equal = lambda at: F.when(F.get(item, at) == F.get(words, at + shift), 1).otherwise(0)
+
+    def slide(state: Column, at: Column) -> Column:
+        now = state["now"] + equal(at) - F.when(at - span >= begin, equal(at - span)).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"))
+
+    best = F.aggregate(F.sequence(begin, end - 1), F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), slide, lambda state: state["best"])
+    item_words = items.select("item_id", words.alias("item_words"))
+    few = (items.agg(F.sum(F.size(words))).first()[0] or 0) <= BROADCAST_HASHES
+    compared = texts.join(small_side(hits), "doc_id").join(F.broadcast(item_words) if few else item_words, "item_id")
+    found = compared.select("doc_id", "item_id", "doc_word", (best / span).alias("similarity")).where(F.col("similarity") >= similarity)
+    return found.groupBy("doc_id", "item_id", "doc_word").agg(F.max("similarity").alias("similarity"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

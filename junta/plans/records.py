@@ -94,6 +94,21 @@ def strict_capital_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return unreadable.select("line_id", "archive", "member", "record_no", key, F.col("c4").alias("raw_capital"))
 
 
+# Share capital with a decimal point, which the load takes for a thousands separator.
+POINT_DECIMAL = r"\A-?[0-9]+\.[0-9]{1,2}\z"
+
+
+def misread_capital_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose share capital was written with a decimal point: the value and band loaded, and those meant."""
+    accepted = _accepted(spark, data_dir).select(*dedup.EXTRACT_ORDER, fx.key_zero_pad("c0").alias("cnpj_basico"), F.col("c4").alias("raw_capital"))
+    misread = dedup.keep_first(accepted, columns=dedup.EXTRACT_ORDER + ("raw_capital",)).filter(F.col("raw_capital").rlike(POINT_DECIMAL))
+    loaded, written = fx.locale_number_parse("raw_capital"), F.col("raw_capital").cast("double")
+    return misread.select(
+        "cnpj_basico", "raw_capital", loaded.alias("loaded_capital"), written.alias("written_capital"),
+        fx.numeric_banding(loaded).alias("loaded_band"), fx.numeric_banding(written).alias("written_band"),
+    )
+
+
 def extract_record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next release changed, record by record: texts that one key has a different number of times in it."""
     old, new = tables.registry_lines(spark, data_dir), tables.next_registry_lines(spark, data_dir)

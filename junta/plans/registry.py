@@ -105,12 +105,12 @@ def delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the record quirks per archive of the extract."""
-    parsed = records.parse_records(extract_records(spark, data_dir), keep_fields=True)
+    parsed = records.parse_records(tables.registry_lines(spark, data_dir), keep_fields=True)
     return profile.source_profile(parsed)
 
 
 def _accepted_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    acc = tagged_records(spark, data_dir).filter(F.col("reject_reason").isNull())
+    acc = records.parse_records(tables.registry_lines(spark, data_dir)).filter(F.col("reject_reason").isNull())
     return acc.withColumn("cnpj_basico", fx.key_zero_pad("c0"))
 
 
@@ -121,9 +121,8 @@ def duplicate_key_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str, load_time: str | None = None) -> DataFrame:
     """Keys whose derived records disagree, with the line_id keep-first keeps."""
-    rows = records.derive_companies(
-        tagged_records(spark, data_dir), load_time, keep=("line_id", "archive", "member_index", "record_no")
-    )
+    parsed = records.parse_records(tables.registry_lines(spark, data_dir))
+    rows = records.derive_companies(parsed, load_time, keep=("line_id", "archive", "member_index", "record_no"))
     return duplicates.conflicts(rows)
 
 

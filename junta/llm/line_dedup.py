@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from junta.llm.row_ids import unused_name, with_row_ids
 from junta.session import checkpoint_dir
 
 
@@ -110,14 +111,18 @@ def patience(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int]]:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``repeated``, the numbers (from 0) of its lines that are aligned with an earlier document's.
 
-    A line's first holder is the document with the smallest id that has it. Each later document with the line is
-    aligned with that one, once for all lines that they share, so that a line costs one comparison for each document
-    that has it, however many those are. Lines compare without white space at their ends; blank ones don't count.
+    ``doc_id`` must be filled and unique. Documents meet through lines, and through two lines in a row, which are
+    rarer: these find a document that has a block in the same order, also where an earlier one has its lines in
+    another. Each later document is aligned with the first holder of a line or of two in a row, the one with the
+    smallest id, once for all that they share. So a line costs at most three comparisons for each document that has
+    it, however many those are. Lines compare without white space at their ends; blank ones don't count.
     """
     checkpoint_dir(docs.sparkSession)
     stripped = F.transform(F.split("text", "\n"), lambda line: F.trim(F.regexp_replace(line, "\r|\t", " ")))
     lines = docs.select("doc_id", F.transform(stripped, lambda line: F.when(line != "", F.xxhash64(line))).alias("lines")).where("lines is not null").checkpoint()
-    each = lines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line")).where("line is not null")
+    filled = lines.select("doc_id", F.filter("lines", lambda line: line.isNotNull()).alias("lines")).where(F.size("lines") > 0)
+    in_a_row = F.zip_with("lines", F.slice("lines", F.lit(2), F.size("lines")), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    each = filled.select("doc_id", F.explode(F.array_distinct(F.concat("lines", in_a_row))).alias("line")).where("line is not null")
     holders = each.groupBy("line").agg(F.min("doc_id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     pairs = each.join(holders, "line").where("doc_id > holder").select("doc_id", "holder").distinct()
     sides = pairs.join(lines.withColumnRenamed("lines", "new"), "doc_id").join(lines.select(F.col("doc_id").alias("holder"), F.col("lines").alias("old")), "holder")
@@ -139,16 +144,19 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = 30) -> DataFrame:
 
     A block is a stretch of repeated lines, blank ones between them included, of at least ``least_chars`` characters;
     shorter ones stay, as they repeat by chance. The first document with a line keeps it. Null texts stay null with
-    no lines, and a document whose every line goes has an empty text. Rows that share a ``doc_id`` are treated alike.
+    no lines, and a document whose every line goes has an empty text. Each row is a document of its own, also where
+    ids repeat; rows without an id come last. Columns ``lines`` and ``deleted`` of ``docs`` are replaced.
     """
-    repeated = repeated_lines(docs).withColumnRenamed("doc_id", "_id")
-    names = [c for c in docs.columns if c not in ("lines", "deleted")]
-    joined = docs.select(*names).join(repeated, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    names = [c for c in docs.columns if c.lower() not in ("lines", "deleted")]
+    row, other, hits_of = (unused_name(docs, name) for name in ("row", "other_row", "repeated"))
+    rows = with_row_ids(docs.select(*names), row)
+    repeated = repeated_lines(rows.select(F.col(row).alias("doc_id"), "text")).toDF(other, hits_of)
+    joined = rows.join(repeated, F.col(row) == F.col(other), "left").drop(row, other)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, total, gone = batch.column("text").to_pylist(), [], []
-            for i, (text, hits) in enumerate(zip(texts, batch.column("repeated").to_pylist())):
+            for i, (text, hits) in enumerate(zip(texts, batch.column(hits_of).to_pylist())):
                 parts = text.split("\n") if text is not None else []
                 total.append(len(parts))
                 gone.append(0)

@@ -42,8 +42,8 @@ def best(query: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> np
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """For each query the ``k`` vectors other than itself with the highest inner products, all if there are fewer.
 
-    Both hold ``vec_id`` and ``vector``, whole numbers as from ``whole_numbers``; null vectors take no part. Shorter
-    vectors count as filled up with zeros. Scores are exact while squared lengths stay below 2**53.
+    Both hold ``vec_id`` and ``vector``, whole numbers as from ``whole_numbers``; null vectors and rows without an id
+    take no part. Shorter vectors count as filled up with zeros. Scores are exact while squared lengths stay below 2**53.
 
     The vectors are dealt out and sorted by descending length. Rotated by the singular vectors of a bounded sample,
     their first coordinates carry most of a product, and the lengths of the rest bound what is missing
@@ -55,10 +55,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    sized = vectors.where("vector is not null").select("vec_id", "vector", length.alias("length"))
+    sized = vectors.where("vector is not null and vec_id is not null").select("vec_id", "vector", length.alias("length"))
     order = [F.desc("length"), F.xxhash64("vec_id")]  # the hash parts vectors of one length
     ranked = sized.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
-    asked = queries.where("vector is not null").select("vec_id", "vector")
+    asked = queries.where("vector is not null and vec_id is not null").select("vec_id", "vector")
     width, blocks = ranked.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0], -(-asked.count() // QUERY_BLOCK)
     sample = matrix(ranked.orderBy(F.xxhash64("vec_id")).limit(ROTATION_SAMPLE).select("vector").toArrow()["vector"], width)
     rotation = np.linalg.eigh(sample.T @ sample)[1][:, ::-1] if width else np.zeros((0, 0))

@@ -1,4 +1,4 @@
-"""Connected components of a large graph, and choosing a join's method by the size of its small side."""
+"""Connected components of a large graph."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from junta.session import checkpoint_dir
 
 
-def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``rows`` rows (of a few numbers each), else as it is."""
-    return F.broadcast(df) if df.count() <= rows else df
-
-
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable from it, for all nodes of ``edges`` (``a``, ``b``).
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from junta.llm.components import small_side
+from junta.llm.joins import small_side
+from junta.llm.row_ids import unused_name, with_row_ids
 from junta.session import checkpoint_dir
 
 # Word positions that count (1) and that are ignored (0). Whichever three of sixteen words in a row are exchanged, one
@@ -90,6 +91,8 @@ def find_benchmark_passages(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that share no passage with the benchmark, with their own columns."""
-    found = find_benchmark_passages(docs, benchmark, **options).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+    """The documents that share no passage with the benchmark, with their own columns. Each row is judged on its own."""
+    row = unused_name(docs, "_row")
+    rows = with_row_ids(docs, row)
+    found = find_benchmark_passages(rows.select(F.col(row).alias("doc_id"), "text"), benchmark, **options)
+    return rows.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*docs.columns)

@@ -1,4 +1,4 @@
-"""A join for keys of which a few may hold a large share of all rows."""
+"""Joins by the size of a side, and for keys of which a few may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 FREQUENT = 0.001
 
 
+def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` rows (of a few numbers each), else as it is."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def look_up(rows: DataFrame, found: DataFrame, keys: Sequence[str], frequent: Column) -> DataFrame:
     """Inner join of ``rows`` with the one row that ``found`` has for their key.
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from junta.llm.components import small_side
+from junta.llm.joins import small_side
 from junta.session import path_exists
 
 # Children of a node, and levels from one stored level to the next.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from junta.llm.row_ids import unused_name, with_row_ids
 from junta.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -112,12 +113,13 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: a row, with all columns of ``docs``, for each time that a document is taken.
 
     A document taken whole keeps its text as it is; one taken in part keeps those words, joined by single spaces.
-    ``doc_id`` tells documents apart: rows that share one are each returned for every part taken of either.
+    Each row is a document of its own, also where ids repeat or are missing; such tables are numbered first.
     """
-    plan = plan_mix(docs, **options).where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("parts").alias("_part"))
-    part = F.col("_part")
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), (part["from_word"] + 1).cast("int"), (part["to_word"] - part["from_word"]).cast("int"))
-    whole = part["to_word"] - part["from_word"] == F.col("_size")
-    text = F.when(whole, F.col("text")).otherwise(F.array_join(words, " "))
-    joined = docs.join(plan, F.col("doc_id") == F.col("_id"))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    row, take = unused_name(docs, "_row"), unused_name(docs, "_take")
+    rows = with_row_ids(docs, row)
+    plan = plan_mix(rows.select(F.col(row).alias("doc_id"), "source", "text"), **options).where("taken > 0")
+    takes = plan.select(F.col("doc_id").alias(row), F.col("size"), F.explode("parts").alias("part")).select(row, F.struct("size", "part.*").alias(take))
+    begin, end = F.col(f"{take}.from_word"), F.col(f"{take}.to_word")
+    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), (begin + 1).cast("int"), (end - begin).cast("int"))
+    text = F.when(end - begin == F.col(f"{take}.size"), F.col("text")).otherwise(F.array_join(words, " "))
+    return rows.join(takes, row).select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])

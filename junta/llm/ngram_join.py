@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from junta.llm.components import components, small_side
+from junta.llm.joins import small_side
 from junta.llm.words import chunks, mix, shingles, split_words
+from junta.operators.components import components
 from junta.session import checkpoint_dir
 
 # Hashes counted in one group, and 64-bit words of a set's short parity sketch and, at least, of its long one.

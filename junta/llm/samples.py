@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS = 5
+# Parts in which a label's rows are ranked before its best ones meet in one task.
+PARTS = 256
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -24,8 +26,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, max_char
     size, spare = F.length("text"), F.length("text") - max_chars
     sizes = docs.where(size > 0).groupBy("doc_id").agg(F.max(size).alias("size"))
     known = labels.select("doc_id", "label").where("label is not null").distinct().join(sizes, "doc_id")
-    first = Window.partitionBy("label").orderBy(F.col("size") > max_chars, F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_label)
+    chosen = known.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+    for group in (["label", "_part"], ["label"]):
+        first = Window.partitionBy(*group).orderBy(F.col("size") > max_chars, F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_label)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").where(size > 0)
     begin = F.when(spare > 0, F.pmod(F.xxhash64(F.lit("excerpt"), "doc_id"), spare + 1)).otherwise(0).cast("int") + 1
     texts = texts.withColumn("text", F.substring("text", begin, F.lit(max_chars)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junta.llm import crf
+from junta.llm.row_ids import unused_name, with_row_ids
 from junta.llm.samples import held_out, labelled_sample
 from junta.llm.words import Words, chunks, letter_words
 
@@ -110,14 +111,21 @@ def score_toxicity(docs: DataFrame, model: crf.Crf | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(tag, SCHEMA)
 
 
+def fit_labelled(docs: DataFrame, labels: DataFrame) -> crf.Crf | None:
+    """A model that learned from the ``toxic`` labels of the documents not held out."""
+    return fit_toxicity(docs, labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")))
+
+
 def document_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Toxicity of each document, by a model that learned from the labels of the documents not held out."""
-    known = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    found = score_toxicity(docs, fit_toxicity(docs, known))
+    found = score_toxicity(docs, fit_labelled(docs, labels))
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "spans")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below the threshold, with their own columns."""
-    scored = document_toxicity(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_toxic"))
-    return docs.join(scored, F.col("doc_id") == F.col("_toxic"), "left_anti")
+    """The documents that score below the threshold, with their own columns. Each row is judged on its own."""
+    row = unused_name(docs, "_row")
+    rows = with_row_ids(docs, row)
+    scored = score_toxicity(rows.select(F.col(row).alias("doc_id"), "text"), fit_labelled(docs, labels))
+    toxic = scored.where(F.col("score") >= THRESHOLD).select(F.col("doc_id").alias(row))
+    return rows.join(toxic, row, "left_anti").select(*docs.columns)

@@ -75,10 +75,13 @@ def url_parts(url: Column | str) -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, UPPER, LOWER), F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def fitting_rules(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
-    """Every rule text that would fit a URL, longest first: a domain it is in, and a beginning of its path."""
+def fitting_rules(host: Column, path: Column, path_lengths: Sequence[int], most_labels: int) -> Column:
+    """Every rule text that would fit a URL, longest first: a domain it is in, and a beginning of its path.
+
+    No rule's host has more than ``most_labels`` labels, so longer domains are left out.
+    """
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    domains = F.transform(F.sequence(F.greatest(F.size(labels) - most_labels + 1, F.lit(1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths])
     pairs = F.flatten(F.transform(domains, lambda d: F.transform(F.filter(starts, lambda s: s.isNotNull()), lambda s: F.struct(
         (-F.length(d) - F.length(s)).alias("order"), (-F.length(d)).alias("host_order"), F.concat(d, s).alias("rule")))))
@@ -110,8 +113,9 @@ def filter_urls(pages: DataFrame, lines: Sequence[str], url: str = "url", defaul
     spark, rules = pages.sparkSession, read_rules(lines)
     host, path = url_parts(url)
     lengths = sorted({len(rule) - rule.index("/") for rule in rules})
+    most_labels = max((rule.partition("/")[0].count(".") + 1 for rule in rules), default=1)
     parted = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
-    fitting = fitting_rules(F.col("host"), F.col("path"), lengths) if rules else F.array().cast("array<string>")
+    fitting = fitting_rules(F.col("host"), F.col("path"), lengths, most_labels) if rules else F.array().cast("array<string>")
     keys = F.transform(fitting, lambda rule: F.xxhash64(rule))
     hashed = {rule: h for rule, h in spark.createDataFrame([(r,) for r in rules], "rule string").select("rule", F.xxhash64("rule")).collect()}
     lists = [np.array([hashed[r] for r, blocks in rules.items() if blocks == kind], np.int64).view(np.uint64) for kind in (False, True)]

@@ -60,6 +60,9 @@ def test_toxic_words_are_found_with_their_places(spark, odd_docs, no_docs):
     assert all("zukwurst" in [r.text[s.start : s.end] for s in r.spans] for r in got[(got.toxic == 1) & (got.predicted == 1)].itertuples())
     assert toxicity.document_toxicity(odd_docs, labels).where("score is null or predicted = 1 and doc_id < 5").count() == 0
     assert toxicity.without_toxic(odd_docs, labels).columns == odd_docs.columns
+    extra = docs.where("doc_id < 60").selectExpr("nullif(1, 1L) as doc_id", "text", "toxic")  # rows without an id
+    kept = toxicity.without_toxic(docs.union(extra), labels)
+    assert kept.where("toxic = 1").count() == 0 and kept.where("doc_id is null").count() == extra.where("toxic = 0").count()
     assert toxicity.document_toxicity(no_docs, labels).count() == 0
 
 

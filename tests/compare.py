@@ -66,3 +66,8 @@ def diff(spark_df, con, sql: str, ordered: bool = False) -> str | None:
     only_s = [r for r in srows if r not in dset][:5]
     only_d = [r for r in drows if r not in sset][:5]
     return f"rows differ: {len(srows)} vs {len(drows)}; only spark {only_s}; only sql {only_d}"
+
+
+def plan_text(df) -> str:
+    """The physical plan of a DataFrame."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from compare import rows_of_spark
+from compare import plan_text, rows_of_spark
 from extracts import lines_frame, write_extract
 from pyspark.sql import functions as F
 
@@ -145,3 +145,10 @@ def test_strict_capital_ends_the_load_before_the_target_changes(spark, scratch):
     with pytest.raises(Exception, match="no number: ten"):
         run_load(records.parse_records(bad), paths, AT, on_error="fail")
     assert table(spark.read.parquet(paths.target)) == before
+
+
+def test_stored_keys_are_merged_with_new_ones(spark, scratch):
+    resume.load_archives(tagged(spark), scratch, ["10.zip"], AT)
+    rows = resume.new_rows(tagged(spark), resume.read_target(spark, scratch), ["2.zip"], AT)
+    joins = [line for line in plan_text(rows).splitlines() if "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

@@ -38,9 +38,14 @@ def group_by_name(names: DataFrame) -> DataFrame:
     return members.join(sizes.join(named, "group_key"), "group_key").select("cnpj_basico", "group_key", "companies", "names")
 
 
+def released_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that the extract or its next release gives each company, told apart in one grouping of both."""
+    releases = tables.registry_lines(spark, data_dir), tables.next_registry_lines(spark, data_dir)
+    old, new = (lines.select("raw") for lines in releases)
+    return company_names(records.parse_records(old.union(new)))
+
+
 def related_company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies that share legal names in the extract or its next release, to follow a business that registered again."""
-    releases = tables.registry_lines(spark, data_dir), tables.next_registry_lines(spark, data_dir)
-    old, new = (company_names(records.parse_records(lines)) for lines in releases)
     path = f"{work_dir(spark, 'related_company_groups')}/names"
-    return group_by_name(write_parquet(old.union(new).distinct(), path))
+    return group_by_name(write_parquet(released_names(spark, data_dir), path))

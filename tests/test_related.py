@@ -6,6 +6,8 @@ import os
 import random
 from collections import defaultdict
 
+from compare import plan_text
+
 from junta.functions import columns as fx
 from junta.operators import records
 from junta.operators.components import components
@@ -68,3 +70,7 @@ def test_groups_over_both_releases(spark, data_root):
         pairs |= {(r.key, r.name) for r in parsed.select(fx.key_zero_pad("c0").alias("key"), fx.name_normalize("c1").alias("name")).collect() if r.name}
     got = {tuple(r) for r in related.related_company_groups(spark, folder).collect()}
     assert got == searched_groups(pairs) and got
+
+
+def test_names_of_both_releases_are_grouped_once(spark, small_dir):
+    assert plan_text(related.released_names(spark, small_dir)).count("Exchange hashpartitioning") == 1

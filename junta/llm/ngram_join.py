@@ -266,6 +266,6 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     nodes = numbered(docs)
     if nodes is None:
         extra = groups_of_unique(docs, width, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_extra"))
-        return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+        return docs.join(small_side(extra), F.col("doc_id") == F.col("_extra"), "left_anti")
     kept = node_groups(nodes, width, percent).where("node = first.node").select(F.col("doc_id").alias("_kept"), F.col("text_hash").alias("_hash"))
     return docs.dropDuplicates(["doc_id", "text"]).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")

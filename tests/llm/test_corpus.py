@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from compare import plan_text
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -283,3 +284,11 @@ def test_benchmark_passages_are_found_in_rows_that_share_an_id_or_have_none(spar
     bench = spark.createDataFrame([(1, item)], "item_id long, text string")
     kept = decontamination.without_benchmark(docs, bench)
     assert kept.columns == docs.columns and {r._found for r in kept.collect()} == {1, 3, 4}
+
+
+def test_texts_are_not_shuffled_to_leave_out_few_documents(spark):
+    words = made_up_words(61, 60)
+    docs = spark.createDataFrame([(i, " ".join(words[i % 3 :])) for i in range(6)], "doc_id long, text string")
+    kept = ngram_join.one_of_each(docs)
+    last = next(line for line in plan_text(kept).splitlines() if "LeftAnti" in line)
+    assert "BroadcastHashJoin" in last and {r.doc_id for r in kept.collect()} == {0}

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from compare import rows_of_spark
+from compare import plan_text, rows_of_spark
 from extracts import lines_frame
 from pyspark.sql import functions as F
 
@@ -117,6 +117,13 @@ def test_stream_replaces_a_key_when_its_earlier_record_arrives_later(spark, scra
     assert audit[("2.zip", "b.csv")]["removed"] == 1 and audit[("10.zip", "a.EMPRECSV")]["loaded"] == 2
 
 
+def test_stream_audit_reads_only_where_first_records_stand(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    lines_frame(spark).write.parquet(landing)
+    plan = plan_text(registry_stream.stream_load_audit(spark, landing))
+    assert "record_no" in plan and "razao_social" not in plan
+
+
 def test_compacted_logs_give_the_same_results(spark, scratch, odd_dir):
     lines = lines_frame(spark)
     landing = land(spark, lines, os.path.join(scratch, "landing"), 5)

@@ -91,28 +91,35 @@ def unpacked(place: np.ndarray, least: int, numberings: int) -> tuple[np.ndarray
     return at, at - back, at - back + width, number
 
 
-def joint_keys(key: np.ndarray, low: np.ndarray, high: np.ndarray, number: np.ndarray, groups: list[tuple[int, ...]]) -> np.ndarray:
-    """A key for each stretch of one text that windows of all numberings of a group hold, for each of ``groups``.
-
-    The intervals from ``low`` to ``high``, where such stretches begin, don't overlap within a numbering. Intervals
-    of several numberings that have a place in common have the last of their beginnings in common.
+def joint_stretches(
+    key: np.ndarray, low: np.ndarray, high: np.ndarray, number: np.ndarray, groups: list[tuple[int, ...]]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The stretches of one text that windows of all numberings of one of ``groups`` hold: key, first and last beginning.
+
+    Groups of one size, which follow each other, are handled together. The intervals from ``low`` to ``high``, where such
+    stretches begin, don't overlap within a numbering. Intervals of several numberings that have a place in common have
+    the last of their beginnings in common.
     """
     begins = np.unique(low)
-    held, keys = {}, {}
+    shape = max(map(max, groups)) + 1, len(begins)
+    held, keys, ends = np.zeros(shape, bool), np.zeros(shape, np.uint64), np.zeros(shape, np.int64)
     for n in np.unique(number).tolist():
         mine = np.flatnonzero(number == n)
         mine = mine[np.argsort(low[mine])]
         spot = mine[np.maximum(np.searchsorted(low[mine], begins, side="right") - 1, 0)]
-        held[n], keys[n] = (low[spot] <= begins) & (begins <= high[spot]), key[spot].view(np.uint64)
-    out = [np.zeros(0, np.uint64)]
-    for group in groups:
-        if all(n in held for n in group):
-            inside = np.logical_and.reduce([held[n] for n in group])
-            joint = np.full(int(inside.sum()), len(group), np.uint64)
-            for n in group:
-                joint = mix(joint * STEP + keys[n][inside])
-            out.append(joint)
-    return np.unique(np.concatenate(out)).view(np.int64)
+        held[n], keys[n], ends[n] = (low[spot] <= begins) & (begins <= high[spot]), key[spot].view(np.uint64), high[spot]
+    for size, some in itertools.groupby(groups, len):
+        chosen = np.array(list(some))
+        group, at = np.nonzero(held[chosen].all(axis=1))
+        joint = np.full(len(at), size, np.uint64)
+        for n in chosen[group].T:
+            joint = mix(joint * STEP + keys[n, at])
+        yield joint.view(np.int64), begins[at], ends[chosen[group].T, at].min(axis=0)
+
+
+def joint_keys(key: np.ndarray, low: np.ndarray, high: np.ndarray, number: np.ndarray, groups: list[tuple[int, ...]]) -> np.ndarray:
+    """The different keys of ``joint_stretches``."""
+    return np.unique(np.concatenate([np.zeros(0, np.int64), *(k for k, _, _ in joint_stretches(key, low, high, number, groups))]))
 
 
 def open_windows(windows: DataFrame, found: DataFrame, least: int, numberings: int) -> DataFrame:
@@ -140,21 +147,48 @@ def open_windows(windows: DataFrame, found: DataFrame, least: int, numberings: i
 def stretches(windows: DataFrame, least: int, numberings: int, agreeing: int) -> DataFrame:
     """``key`` and ``doc`` for the stretches that windows of several numberings hold.
 
-    There is a key for each choice of ``agreeing`` numberings and one for all of them.
+    There is a key for each choice of ``agreeing`` numberings and one for all of them. Rows of the latter tell where
+    such stretches begin, from ``low`` to ``high``; the others have -1 there.
     """
-    groups = [*itertools.combinations(range(numberings), agreeing), tuple(range(numberings))]
+    every = tuple(range(numberings))
+    groups = [g for g in itertools.combinations(every, agreeing) if g != every]
     each = windows.groupBy("doc").agg(F.collect_list("key").alias("keys"), F.collect_list("place").alias("places"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for keys, places in zip(batch.column("keys"), batch.column("places")):
+            docs, out = batch.column("doc").to_numpy(), []
+            for doc, keys, places in zip(docs, batch.column("keys"), batch.column("places")):
                 _, low, high, number = unpacked(places.values.to_numpy(), least, numberings)
-                out.append(joint_keys(keys.values.to_numpy(), low, high, number, groups))
+                rows = keys.values.to_numpy(), low, high, number
+                some = joint_keys(*rows, groups) if groups else np.zeros(0, np.int64)
+                out.append((some, np.full(len(some), doc), np.full(len(some), -1), np.full(len(some), -1)))
+                out += [(key, np.full(len(key), doc), first, last) for key, first, last in joint_stretches(*rows, [every])]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["key", "doc", "low", "high"])
+
+    return each.where(F.size("keys") >= agreeing).mapInArrow(work, "key long, doc long, low long, high long")
+
+
+def whole_stretches(joint: DataFrame, docs: DataFrame, least: int) -> DataFrame:
+    """``key`` and ``doc`` for each stretch of ``least`` n-grams in the given rows of ``stretches``; the key stands for all of them."""
+    spans = joint.groupBy("doc").agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            grams, text = shingles(split_words(batch.column("text")), GRAM)
+            cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
+            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)))
+            out = []
+            for a, b, lows, highs in zip(cuts, cuts[1:], batch.column("lows"), batch.column("highs")):
+                begin = [np.arange(x, y + 1) for x, y in zip(lows.values.to_numpy(), highs.values.to_numpy())]
+                at = a + np.unique(np.concatenate(begin))
+                at = at[at + least <= b]
+                out.append(np.unique(total[at + least] - total[at]).view(np.int64))
             if out:
                 yield pa.RecordBatch.from_pydict({"key": np.concatenate(out), "doc": np.repeat(batch.column("doc").to_numpy(), list(map(len, out)))})
 
-    return each.where(F.size("keys") >= agreeing).mapInArrow(work, "key long, doc long")
+    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(small_side(spans), "doc")
+    return texts.mapInArrow(work, "key long, doc long")
 
 
 def first_holders(rows: DataFrame) -> DataFrame:
@@ -244,8 +278,10 @@ def shared_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, n
     documents costs one comparison for each. Where at least ``agreeing`` windows meet, by n-grams that aren't
     all from one short phrase, the texts are compared. The first holder may be an earlier, too different variant.
     So stretches in which nothing was found are looked up again by the windows of more numberings together, which
-    a variant seldom shares all, and compared with the first holder of these. By chance, about one in fifty passages of
-    the least length and similarity is missed, and one in 200 exact copies of the least length; of longer ones hardly any.
+    a variant seldom shares all, and compared with the first holder of these. Where windows of all numberings still meet,
+    the first holder of each stretch of the least length, word for word, is compared too, so that a copy is found behind any
+    number of variants. By chance, about one in fifty passages of the least length and similarity is missed, more of them behind
+    several variants.
     """
     checkpoint_dir(docs.sparkSession)
     least = max(1, words - GRAM + 1)
@@ -258,5 +294,10 @@ def shared_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, n
     found = compared(pairs, docs, least, similarity).checkpoint()
 
     joint = stretches(open_windows(repeated, found, least, numberings), least, numberings, min(agreeing + 1, numberings)).checkpoint()
-    others = joint.join(first_holders(joint), "key").where("doc > holder").select("doc", "holder").distinct()
-    return found.union(compared(others.join(pairs, ["doc", "holder"], "left_anti").checkpoint(), docs, least, similarity))
+    held = joint.join(first_holders(joint), "key")
+    others = held.where("doc > holder").select("doc", "holder").distinct().join(pairs, ["doc", "holder"], "left_anti").checkpoint()
+
+    whole = whole_stretches(held.where("low >= 0"), docs, least).checkpoint()
+    copies = whole.join(first_holders(whole), "key").where("doc > holder").select("doc", "holder").distinct()
+    copies = copies.join(pairs.union(others), ["doc", "holder"], "left_anti")
+    return found.union(compared(others.union(copies).checkpoint(), docs, least, similarity))

@@ -117,6 +117,19 @@ def test_copies_are_found_behind_an_earlier_variant(spark):
     assert len({r.doc_id for r in got}) >= 0.9 * n
 
 
+def test_copies_are_found_behind_many_variants(spark):
+    n, variants, rows = 60, 10, []
+    for i in range(n):
+        shared, fill = made_up_words(3000 + i, 50), made_up_words(4000 + i, 40 * (variants + 2))
+        for v in range(variants + 2):
+            changed = (8 + 2 * v, 30 + v) if v < variants else ()
+            text = ["changed" if k in changed else w for k, w in enumerate(shared)]
+            rows.append((v * n + i, " ".join(fill[40 * v : 40 * v + 20] + text + fill[40 * v + 20 : 40 * v + 40])))
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("similarity = 1").collect()
+    copies = {r.doc_id for r in got if (r.doc_id - r.earlier_id, r.start_word, r.end_word) == (n, 20, 70)}
+    assert copies == {(variants + 1) * n + i for i in range(n)}
+
+
 def test_joint_keys_equal_those_of_every_stretch():
     rng, least, groups = np.random.default_rng(5), 8, [(0, 1), (0, 2), (1, 2), (0, 1, 2)]
     values = [(rng.permutation(60) + 100 * n).astype(np.uint64) for n in range(3)]

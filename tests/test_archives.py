@@ -8,6 +8,7 @@ import zipfile
 import pytest
 from extracts import line_rows, write_extract
 
+from junta.plans import staging
 from junta.sources import archives, delimited
 
 
@@ -85,3 +86,9 @@ def test_folder_given_as_file_uri(spark, scratch):
     plain = archives.read_zip_records(spark, folder).count()
     assert archives.read_zip_records(spark, "file:" + folder).count() == plain > 0
     assert [a for a, _ in archives.archive_paths("file://" + folder)] == ["10.zip", "2.zip", "3.ZIP", "4_empty.zip"]
+
+
+def test_a_large_member_is_staged_in_files_for_many_tasks(spark, scratch):
+    member = "'a.zip' archive, 'm' member, 0 member_index, id record_no, string(id) record".split(", ")
+    staged = staging.write_staging(spark.range(0, 450_000, 1, 1).selectExpr(*member), scratch + "/staging")
+    assert len(staged.inputFiles()) >= 4 and staged.distinct().count() == 450_000

@@ -86,13 +86,18 @@ def fold_member_counts(logged: DataFrame) -> DataFrame:
 
 
 def fold_firsts(logged: DataFrame) -> DataFrame:
-    """Per key, the first of the logged first records (the log's compaction and its read)."""
+    """Per key, the first of the given first records."""
     return dedup.keep_first(logged.select("cnpj_basico", *FIRST_COLUMNS), columns=tuple(FIRST_COLUMNS))
 
 
+def fold_logged_firsts(logged: DataFrame) -> DataFrame:
+    """Per key, the first of the logged first records (the log's compaction and its read)."""
+    return fold_firsts(common.dealt_by_key(logged, "cnpj_basico"))
+
+
 def current_firsts(spark: SparkSession, progress: str) -> DataFrame:
     """Per key, the first record over every batch output so far (with lineage)."""
-    return fold_firsts(common.read_log(spark, _paths(progress)["firsts"], FIRST_SCHEMA))
+    return fold_logged_firsts(common.read_log(spark, _paths(progress)["firsts"], FIRST_SCHEMA))
 
 
 def current_companies(spark: SparkSession, progress: str) -> DataFrame:
@@ -105,7 +110,7 @@ def current_member_audit(spark: SparkSession, progress: str) -> DataFrame:
     counts = fold_member_counts(common.read_log(spark, _paths(progress)["members"], MEMBER_COUNT_SCHEMA))
     # Only where the first records stand is counted, so their other columns are neither read nor shuffled.
     logged = common.read_log(spark, _paths(progress)["firsts"], FIRST_SCHEMA).select("cnpj_basico", *LINEAGE)
-    loaded = dedup.keep_first(logged, columns=tuple(LINEAGE)).groupBy("archive", "member").agg(
+    loaded = dedup.keep_first(common.dealt_by_key(logged, "cnpj_basico"), columns=tuple(LINEAGE)).groupBy("archive", "member").agg(
         F.count(F.lit(1)).cast("bigint").alias("loaded")
     )
     j = counts.join(loaded, ["archive", "member"], "left")
@@ -128,7 +133,7 @@ def stream_registry(
     schema = spark.read.parquet(landing).schema
     tagged = records.parse_records(common.read_landing(spark, landing, schema, files_per_batch))
     write_rejects = common.batch_writer(p["rejects"])
-    write_firsts = common.log_writer(p["firsts"], fold_firsts, FIRST_SCHEMA, compact_every)
+    write_firsts = common.log_writer(p["firsts"], fold_logged_firsts, FIRST_SCHEMA, compact_every)
     write_members = common.log_writer(p["members"], fold_member_counts, MEMBER_COUNT_SCHEMA, compact_every)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

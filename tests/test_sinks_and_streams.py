@@ -139,6 +139,16 @@ def test_compacted_logs_give_the_same_results(spark, scratch, odd_dir):
     assert sorted(rows_of_spark(got)[1]) == sorted(rows_of_spark(quality.dq_suite(table))[1])
 
 
+def test_a_larger_log_is_folded_by_more_tasks(spark, scratch, monkeypatch):
+    landing, progress = land(spark, lines_frame(spark), os.path.join(scratch, "landing"), 3), os.path.join(scratch, "progress")
+    usual = registry_stream.stream_registry_load(spark, landing, progress, AT)
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 1)
+    logged = spark.read.parquet(os.path.join(progress, "firsts", "*")).count()
+    more = registry_stream.current_companies(spark, progress)
+    assert more.rdd.getNumPartitions() == logged > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(rows_of_spark(more)[1]) == sorted(rows_of_spark(usual)[1])
+
+
 def test_stream_counts_null_keys_as_one_shared_key(spark, scratch):
     # Made-up company rows: two NULL keys and a key repeated across files.
     rows = [(k, f"N{i}") for i, k in enumerate([None, None, "00000001", "00000001", "00000001", "00000002"])]

@@ -55,7 +55,7 @@ KEY_COUNT_SCHEMA = f"{KEY} string, n bigint"
 
 def summed_counts(logged: DataFrame) -> DataFrame:
     """Per key, the rows logged over all batches (the log's compaction and its read)."""
-    return logged.groupBy(KEY).agg(F.sum("n").cast("bigint").alias("n"))
+    return common.dealt_by_key(logged, KEY).groupBy(KEY).agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def key_surplus(spark: SparkSession, out: str) -> DataFrame:

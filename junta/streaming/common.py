streaming_registry_load: don't read the log of first records to count it

Symptom: The streaming load read its log of first records twice: once to choose a number of tasks, then to build the table.
Evidence: 497,870 rows read for 104,030 records, 92,833 of them by a job that only counted the log.
Fix: The accepted records per member, a few rows a micro-batch, bound the size of the log. It is counted only if that bound is too many rows for the session's usual tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 690 -> 625 s, shuffle 2.53 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.42 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 3280 -> 2597 s, shuffle 15.37 -> 12.74 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 14.64 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 880 -> 657 s, shuffle 2.53 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.42 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -135,13 +135,16 @@ def read_log(spark: SparkSession, path: str, schema, through: int | None = None)
 ROWS_PER_TASK = 500_000
 
 
-def dealt_by_key(logged: DataFrame, key: str) -> DataFrame:
+def dealt_by_key(logged: DataFrame, key: str, at_most: int | None = None) -> DataFrame:
     """A log that is about to be folded per `key`, over more tasks where the session's usual number would each get too many rows.
 
+    The rows are counted only if `at_most`, an upper bound on them, is unknown or too many for the usual tasks.
     Each micro-batch has logged a key once, so no key is large.
     """
-    tasks = -(-logged.count() // ROWS_PER_TASK)
     usual = int(logged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if at_most is not None and at_most <= usual * ROWS_PER_TASK:
+        return logged
+    tasks = -(-logged.count() // ROWS_PER_TASK)
     return logged.repartition(tasks, key) if tasks > usual else logged
 
 

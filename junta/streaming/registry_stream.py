@@ -90,14 +90,20 @@ def fold_firsts(logged: DataFrame) -> DataFrame:
     return dedup.keep_first(logged.select("cnpj_basico", *FIRST_COLUMNS), columns=tuple(FIRST_COLUMNS))
 
 
-def fold_logged_firsts(logged: DataFrame) -> DataFrame:
+def fold_logged_firsts(logged: DataFrame, at_most: int | None = None) -> DataFrame:
     """Per key, the first of the logged first records (the log's compaction and its read)."""
-    return fold_firsts(common.dealt_by_key(logged, "cnpj_basico"))
+    return fold_firsts(common.dealt_by_key(logged, "cnpj_basico", at_most))
+
+
+def accepted_so_far(counts: DataFrame) -> int | None:
+    """The accepted records in a log of member counts, at least as many as the first records logged; None if it is empty."""
+    return counts.agg(F.sum("accepted")).first()[0]
 
 
 def current_firsts(spark: SparkSession, progress: str) -> DataFrame:
     """Per key, the first record over every batch output so far (with lineage)."""
-    return fold_logged_firsts(common.read_log(spark, _paths(progress)["firsts"], FIRST_SCHEMA))
+    at_most = accepted_so_far(common.read_log(spark, _paths(progress)["members"], MEMBER_COUNT_SCHEMA))
+    return fold_logged_firsts(common.read_log(spark, _paths(progress)["firsts"], FIRST_SCHEMA), at_most)
 
 
 def current_companies(spark: SparkSession, progress: str) -> DataFrame:

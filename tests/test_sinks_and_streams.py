@@ -149,6 +149,17 @@ def test_a_larger_log_is_folded_by_more_tasks(spark, scratch, monkeypatch):
     assert sorted(rows_of_spark(more)[1]) == sorted(rows_of_spark(usual)[1])
 
 
+def test_a_log_that_fits_the_usual_tasks_is_not_counted_first(spark, scratch, monkeypatch):
+    landing, progress = land(spark, lines_frame(spark), os.path.join(scratch, "landing"), 3), os.path.join(scratch, "progress")
+    want = sorted(rows_of_spark(registry_stream.stream_registry_load(spark, landing, progress, AT))[1])
+
+    def counted(df):
+        raise AssertionError("the log was read only to count it")
+
+    monkeypatch.setattr(type(spark.range(1)), "count", counted)
+    assert sorted(rows_of_spark(registry_stream.current_companies(spark, progress))[1]) == want
+
+
 def test_stream_counts_null_keys_as_one_shared_key(spark, scratch):
     # Made-up company rows: two NULL keys and a key repeated across files.
     rows = [(k, f"N{i}") for i, k in enumerate([None, None, "00000001", "00000001", "00000001", "00000002"])]

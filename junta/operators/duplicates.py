duplicate_key_conflicts: compare versions by digest instead of shuffling their columns

Symptom: The report of conflicting keys shuffled 121 MB for 1.04 million records in 0.04 GB of files, though it returns only keys, counts and line ids.
Evidence: 100 MB of it left the first stage, which sent every record's eleven derived columns on only to count distinct ones.
Fix: Each record carries a 16-byte digest of the six columns that decide a version; labels and flags follow from those. Versions are still spread by value, so a hot key stays spread.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 322 -> 314 s, shuffle 1.20 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1419 -> 1198 s, shuffle 7.25 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 366 -> 354 s, shuffle 1.20 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from junta import contract as C
 from junta.operators.dedup import EXTRACT_ORDER
 
-# The derived columns that tell two versions of a company apart.
-VERSION_COLUMNS = tuple(c for c in C.COMPANY_COLUMN_NAMES if c not in ("cnpj_basico", "data_processamento"))
+# The derived columns that tell two versions of a company apart; its labels and flags follow from these.
+VERSION_COLUMNS = ("razao_social", "natureza_juridica", "qualificacao_responsavel", "capital_social", "porte_codigo", "ente_federativo")
 
 # HyperLogLog precision (log2 of the register count) of approx_distinct_keys:
 # 2^16 registers give a standard error near 0.4%, so 2% is about five standard
@@ -41,16 +41,25 @@ def top_keys(accepted: DataFrame, k: int = 10, key: str = "cnpj_basico") -> Data
     return counted.orderBy("rank")
 
 
+def version_digest() -> Column:
+    """16 bytes that tell the version columns' values apart, NULL from '' included; -0.0 counts as 0.0, as in grouping."""
+    capital = F.when(F.col("capital_social") == 0, F.lit(0.0)).otherwise(F.col("capital_social"))
+    values = [capital.alias(c) if c == "capital_social" else F.col(c) for c in VERSION_COLUMNS]
+    return F.unhex(F.md5(F.to_json(F.struct(*values))))
+
+
 def conflicts(rows: DataFrame, key: str = "cnpj_basico") -> DataFrame:
     """Keys whose rows differ in a version column (NULL equal to NULL), with the kept line_id.
 
-    `rows` holds the derived company columns, line_id and the extract-order columns.
+    `rows` holds the derived company columns, line_id and the extract-order columns. Versions are counted by their
+    digests, so the columns themselves are neither sorted nor shuffled.
     """
-    version = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
+    # A column of its own, as a sort would work out an expression anew for each comparison.
+    digested = rows.select(key, *EXTRACT_ORDER, "line_id", version_digest().alias("_version"))
     first = F.min(F.struct(*[F.col(c) for c in EXTRACT_ORDER], F.col("line_id")))
-    per_key = rows.groupBy(key).agg(
+    per_key = digested.groupBy(key).agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.count_distinct(version).cast("bigint").alias("versions"),
+        F.count_distinct("_version").cast("bigint").alias("versions"),
         first.alias("_first"),
     )
     return per_key.filter(F.col("versions") > 1).select(

@@ -114,9 +114,10 @@ def current_companies(spark: SparkSession, progress: str) -> DataFrame:
 def current_member_audit(spark: SparkSession, progress: str) -> DataFrame:
     """DF[archive, member, loaded, removed, rejected] over everything that has arrived."""
     counts = fold_member_counts(common.read_log(spark, _paths(progress)["members"], MEMBER_COUNT_SCHEMA))
+    at_most = accepted_so_far(counts)
     # Only where the first records stand is counted, so their other columns are neither read nor shuffled.
     logged = common.read_log(spark, _paths(progress)["firsts"], FIRST_SCHEMA).select("cnpj_basico", *LINEAGE)
-    loaded = dedup.keep_first(common.dealt_by_key(logged, "cnpj_basico"), columns=tuple(LINEAGE)).groupBy("archive", "member").agg(
+    loaded = dedup.keep_first(common.dealt_by_key(logged, "cnpj_basico", at_most), columns=tuple(LINEAGE)).groupBy("archive", "member").agg(
         F.count(F.lit(1)).cast("bigint").alias("loaded")
     )
     j = counts.join(loaded, ["archive", "member"], "left")

@@ -158,6 +158,7 @@ def test_a_log_that_fits_the_usual_tasks_is_not_counted_first(spark, scratch, mo
 
     monkeypatch.setattr(type(spark.range(1)), "count", counted)
     assert sorted(rows_of_spark(registry_stream.current_companies(spark, progress))[1]) == want
+    assert sum(r["loaded"] for r in registry_stream.current_member_audit(spark, progress).collect()) == len(want)
 
 
 def test_stream_counts_null_keys_as_one_shared_key(spark, scratch):

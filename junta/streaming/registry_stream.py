@@ -78,6 +78,12 @@ def first_rows(tagged: DataFrame, load_time: str) -> DataFrame:
     return rows.select("cnpj_basico", *FIRST_COLUMNS)
 
 
+def output_columns(tagged: DataFrame) -> DataFrame:
+    """Parsed records with only what a batch's outputs read: accepted ones need their fields alone, not their text too."""
+    text = F.when(F.col("reject_reason").isNotNull(), F.col("record")).alias("record")
+    return tagged.select(*LINEAGE, text, *C.RAW_FIELDS, "reject_reason")
+
+
 def fold_member_counts(logged: DataFrame) -> DataFrame:
     """Per member, the accepted and rejected records logged over all batches."""
     return logged.groupBy("archive", "member").agg(
@@ -86,8 +92,13 @@ def fold_member_counts(logged: DataFrame) -> DataFrame:
 
 
 def fold_firsts(logged: DataFrame) -> DataFrame:
-    """Per key, the first of the given first records."""
-    return dedup.keep_first(logged.select("cnpj_basico", *FIRST_COLUMNS), columns=tuple(FIRST_COLUMNS))
+    """Per key, the first of the given first records.
+
+    Labels and flags follow from other columns, so they are added to the kept rows instead of being sorted and shuffled.
+    """
+    carried = tuple(c for c in FIRST_COLUMNS if c not in records.FOLLOWING)
+    kept = dedup.keep_first(logged.select("cnpj_basico", *carried), columns=carried)
+    return records.with_following(kept).select("cnpj_basico", *FIRST_COLUMNS)
 
 
 def fold_logged_firsts(logged: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -144,7 +155,7 @@ def stream_registry(
     write_members = common.log_writer(p["members"], fold_member_counts, MEMBER_COUNT_SCHEMA, compact_every)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = output_columns(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if "rejects" in parts:
                 write_rejects(reject_rows(batch), batch_id)

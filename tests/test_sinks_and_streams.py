@@ -11,7 +11,7 @@ from extracts import lines_frame
 from pyspark.sql import functions as F
 
 from junta import contract as C
-from junta.operators import quality, records, runs
+from junta.operators import dedup, quality, records, runs
 from junta.plans.load import LoadPaths, run_load
 from junta.sinks import files
 from junta.streaming import common, quality_stream, registry_stream, runs_stream
@@ -161,6 +161,19 @@ def test_a_log_that_fits_the_usual_tasks_is_not_counted_first(spark, scratch, mo
     assert sum(r["loaded"] for r in registry_stream.current_member_audit(spark, progress).collect()) == len(want)
 
 
+def test_first_records_are_shuffled_without_their_labels(spark):
+    # Made-up records: two share key and place, so their columns decide; one has empty fields.
+    raws = [b'"1";"b";"2062";"49";"5,00";"01";""', b'"1";"a";"9999";"49";"-0,00";"";"SP"', b'"2";"";"";"";"";"";" "']
+    rows = [(i, "1.zip", "a.csv", 0, i // 2, raw) for i, raw in enumerate(raws)]
+    tagged = records.parse_records(spark.createDataFrame(rows, "line_id long, archive string, member string, member_index int, record_no long, raw binary"))
+    derived = registry_stream.first_rows(registry_stream.output_columns(tagged), AT)
+    folded = registry_stream.fold_firsts(derived)
+    shuffled = [line for line in plan_text(folded).splitlines() if "SortAggregate" in line]
+    assert shuffled and not any("porte_descricao" in line or "is_mei" in line for line in shuffled)
+    whole = dedup.keep_first(derived, columns=registry_stream.FIRST_COLUMNS)
+    assert sorted(rows_of_spark(folded)[1]) == sorted(rows_of_spark(whole)[1], key=lambda r: r[0])
+
+
 def test_stream_counts_null_keys_as_one_shared_key(spark, scratch):
     # Made-up company rows: two NULL keys and a key repeated across files.
     rows = [(k, f"N{i}") for i, k in enumerate([None, None, "00000001", "00000001", "00000001", "00000002"])]
